@@ -1,0 +1,35 @@
+"""DuckDB statements that state what a report returns, for testing the Spark jobs.
+
+Each ``duckdb/<report>.sql`` file is one statement over the feed tables
+registered as views under their own names (``trip_lines``, ``landed_files``,
+``region_areas``). Files that start from clean trips begin with the marker
+``-- uses clean_trips`` and get the shared cleaning CTEs of
+``duckdb/clean_trips.sql`` put in front; the rest of such a file is either a
+``SELECT`` or further CTEs starting with a comma. Parameters are the ones the Spark
+jobs use by default.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_MARKER = "-- uses clean_trips"
+
+
+def _folder():
+    return resources.files("wayline.plans").joinpath("duckdb")
+
+
+def reference_sql() -> dict[str, str]:
+    folder = _folder()
+    prefix = folder.joinpath("clean_trips.sql").read_text().strip()
+    out = {}
+    for item in sorted(folder.iterdir(), key=lambda p: p.name):
+        name = item.name
+        if not name.endswith(".sql") or name == "clean_trips.sql":
+            continue
+        text = item.read_text().strip()
+        if text.startswith(_MARKER):
+            text = prefix + "\n" + text[len(_MARKER):].strip()
+        out[name[:-4]] = text
+    return out
