@@ -1,0 +1,41 @@
+"""Every report with a DuckDB statement returns exactly that statement's rows.
+
+The statements live in ``wayline/plans/duckdb``; each runs over the feed
+tables registered as DuckDB views. Checked on the smallest scale and on the
+odd copy (NULLs, repeated rows, repeated keys).
+"""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from tests.helpers import normalized
+from wayline.plans import etl, reports, saved_sql
+from wayline.plans.reference_sql import reference_sql
+
+SQL = reference_sql()
+JOBS = {name: getattr(reports, name, None) or getattr(etl, name, None) or getattr(saved_sql, name, None)
+        for name in SQL}
+
+
+def duck_rows(data_dir: str, sql: str):
+    con = duckdb.connect()
+    for table in ("trip_lines", "landed_files", "region_areas"):
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+    result = con.sql(sql)
+    return list(result.columns), result.fetchall()
+
+
+def test_every_statement_has_a_job():
+    assert all(JOBS.values()), [n for n, j in JOBS.items() if j is None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference(spark, data_root, scale, name):
+    data_dir = f"{data_root}/{scale}"
+    df = JOBS[name](spark, data_dir)
+    columns, expected = duck_rows(data_dir, SQL[name])
+    assert [c.lower() for c in df.columns] == [c.lower() for c in columns]
+    assert normalized(df.collect()) == normalized(expected)

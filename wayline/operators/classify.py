@@ -42,7 +42,7 @@ def provider_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def train_provider_model(labelled: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0):
+def train_provider_model(labelled: DataFrame, num_features: int = 1 << 16, smoothing: float = 1.0):
     """Fit the hashing + naive Bayes pipeline on rows with a ``provider`` label."""
     pipeline = Pipeline(
         stages=[

@@ -20,16 +20,19 @@ def _folder():
     return resources.files("wayline.plans").joinpath("duckdb")
 
 
+def compose(text: str) -> str:
+    """Put the shared cleaning CTEs in front of a statement that asks for them."""
+    text = text.strip()
+    if not text.startswith(_MARKER):
+        return text
+    prefix = _folder().joinpath("clean_trips.sql").read_text().strip()
+    return prefix + "\n" + text[len(_MARKER):].strip()
+
+
 def reference_sql() -> dict[str, str]:
-    folder = _folder()
-    prefix = folder.joinpath("clean_trips.sql").read_text().strip()
     out = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
+    for item in sorted(_folder().iterdir(), key=lambda p: p.name):
         name = item.name
-        if not name.endswith(".sql") or name == "clean_trips.sql":
-            continue
-        text = item.read_text().strip()
-        if text.startswith(_MARKER):
-            text = prefix + "\n" + text[len(_MARKER):].strip()
-        out[name[:-4]] = text
+        if name.endswith(".sql") and name != "clean_trips.sql":
+            out[name[:-4]] = compose(item.read_text())
     return out
