@@ -22,14 +22,22 @@ from pyspark.sql import functions as F
 NUMBER = r"([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"
 
 # A whole point text; group 1 is the longitude, group 2 the latitude.
-POINT_PATTERN = r"^\s*(?:POINT\s*\()?\s*" + NUMBER + r"\s+" + NUMBER + r"\s*\)?\s*$"
+POINT_PATTERN = r"^\s*(?:POINT\s*\()?\s*" + NUMBER + r"\s+" + NUMBER + r"\s*\)?\s*\z"
+
+# Marks a text the pattern rewrote; a point text can never start with it.
+_MATCHED = "\u0001"
 
 
 def point_lon_lat(text: Column) -> tuple[Column, Column]:
-    """Return ``(lon, lat)`` double columns parsed from point text."""
-    lon_text = F.regexp_extract(text, POINT_PATTERN, 1)
-    lat_text = F.regexp_extract(text, POINT_PATTERN, 2)
-    lon = lon_text.try_cast("double")
-    lat = lat_text.try_cast("double")
-    valid = (lon_text != F.lit("")) & (F.abs(lon) <= 180.0) & (F.abs(lat) <= 90.0)
+    """Return ``(lon, lat)`` double columns parsed from point text.
+
+    One regular-expression pass per text: a match is rewritten to a marker
+    followed by the two numbers, anything else comes back unchanged.
+    """
+    rewritten = F.regexp_replace(text, POINT_PATTERN, _MATCHED + "$1 $2")
+    matched = rewritten != text
+    numbers = F.substring(rewritten, 2, 1 << 20)
+    lon = F.substring_index(numbers, " ", 1).try_cast("double")
+    lat = F.substring_index(numbers, " ", -1).try_cast("double")
+    valid = matched & (F.abs(lon) <= 180.0) & (F.abs(lat) <= 90.0)
     return F.when(valid, lon), F.when(valid, lat)

@@ -13,33 +13,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATETIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?([+-]\d{2}:\d{2})?\z"
 )
-_FRACTION_PATTERN = r"^.{19}(\.\d{1,6})"
-_OFFSET_PATTERN = r"[+-]\d{2}:\d{2}$"
+
+# Marks a text the pattern rewrote; a time text can never start with it.
+_MATCHED = "\u0001"
 
 
 def parse_trip_datetime(text: Column) -> Column:
-    """Parse trip time text into a UTC ``timestamp_ntz`` (NULL when invalid)."""
-    valid = text.rlike(DATETIME_PATTERN)
+    """Parse trip time text into a UTC ``timestamp_ntz`` (NULL when invalid).
+
+    One regular-expression pass: a valid text is rewritten to
+    ``<marker>yyyy-MM-dd HH:mm:ss|<fraction>|<offset>`` and the parts are cut
+    out by position.
+    """
+    rewritten = F.regexp_replace(text, DATETIME_PATTERN, _MATCHED + "$1 $2|$3|$4")
+    valid = rewritten != text
+    body = F.substring(rewritten, 2, 1 << 10)
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).try_cast("int")
+        return F.substring(body, pos, length).try_cast("int")
 
-    seconds = F.concat(F.substring(text, 18, 2), F.regexp_extract(text, _FRACTION_PATTERN, 1))
+    fraction = F.substring_index(F.substring_index(body, "|", 2), "|", -1)
+    offset = F.substring_index(body, "|", -1)
+    seconds = F.concat(F.substring(body, 18, 2), fraction)
     local = F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
         seconds.try_cast("decimal(8,6)"),
     )
-    has_offset = text.rlike(_OFFSET_PATTERN)
-    off_hours = F.substring(text, -5, 2).try_cast("int")
-    off_minutes = F.substring(text, -2, 2).try_cast("int")
-    offset = F.make_dt_interval(F.lit(0), off_hours, off_minutes, F.lit(0))
+    off_hours = F.substring(offset, 2, 2).try_cast("int")
+    off_minutes = F.substring(offset, 5, 2).try_cast("int")
+    shift = F.make_dt_interval(F.lit(0), off_hours, off_minutes, F.lit(0))
     utc = (
-        F.when(~has_offset, local)
+        F.when(offset == F.lit(""), local)
         .when((off_hours > 23) | (off_minutes > 59), F.lit(None))
-        .when(F.substring(text, -6, 1) == "+", local - offset)
-        .otherwise(local + offset)
+        .when(F.substring(offset, 1, 1) == "+", local - shift)
+        .otherwise(local + shift)
     )
     # make_timestamp accepts second 60 as the next minute; the feed does not.
     return F.when(valid & (part(18, 2) < 60), utc).cast("timestamp_ntz")
