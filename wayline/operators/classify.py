@@ -71,7 +71,7 @@ def datasource_from_trip_features(
     """
     featured = provider_features(trips)
     providers = known_providers(landed_files)
-    labelled = featured.join(F.broadcast(providers), "provider", "left_semi")
+    labelled = featured.join(providers, "provider", "left_semi")
     model = train_provider_model(labelled)
     indexer = model.stages[0]
     labels = indexer.labels

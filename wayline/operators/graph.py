@@ -99,20 +99,24 @@ def connected_cell_zones(trips: DataFrame, max_rounds: int = 200) -> DataFrame:
 def cell_flow_rank(
     trips: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_rounds: int = 300,
-    checkpoint_every: int = 10,
+    tolerance: float = 1e-12,
+    max_rounds: int = 400,
+    rounds_per_check: int = 10,
 ) -> DataFrame:
     """PageRank of every cell over the weighted trip flow graph.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u) + dangling / N),
-    where the dangling mass is the rank held by cells without out-edges,
-    iterated until the L1 change between rounds falls below ``tolerance``.
-
-    Each round is one join of the ranks with a static link table and one
-    aggregate by target cell. The link table carries one extra row per cell
-    pointing at itself (``keep``) so the aggregate also sees every cell's old
-    rank: the previous ranks are read once per round and the plan stays linear.
+    where the dangling mass is the rank held by cells without out-edges.
+
+    With uniform teleport and dangling mass spread uniformly, that vector is
+    the normalised fixed point of the leaky iteration
+    x(v) = (1-d)/N + d * sum over u->v of x(u) * w(u,v) / out(u), whose rounds
+    need no global sum. Rounds are therefore chained lazily, ``rounds_per_check``
+    per Spark job: each is one join of the values with a static link table and
+    one aggregate by target cell. The link table carries one extra row per
+    cell pointing at itself (``keep``) so every cell survives each round. After
+    each block the values are checkpointed and the L1 change of the last round
+    is compared with ``tolerance``.
     """
     edges = cell_flow_edges(trips)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
@@ -127,46 +131,41 @@ def cell_flow_rank(
         F.lit(True).alias("keep"),
     )
     links = _checkpoint(flows.unionByName(selfs))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranked = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    )
-    ranks = _checkpoint(ranked)
-    n = ranks.count()
+    values = _checkpoint(nodes)
+    n = values.count()
     if n == 0:
-        return ranks.select(
+        return values.select(
             F.lit(None).cast("double").alias("cell_lat"),
             F.lit(None).cast("double").alias("cell_lon"),
             F.lit(None).cast("double").alias("rank"),
         )
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    values = values.withColumn("x", F.lit(1.0 / n))
     base = (1.0 - damping) / n
-    dangling = 0.0 if ranks.where(~F.col("has_out")).isEmpty() else (
-        ranks.where(~F.col("has_out")).count() / n
-    )
-    for round_no in range(1, max_rounds + 1):
-        spread = ranks.join(links, ranks.node == links.src).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("share")).alias("inflow"),
-            F.max(F.when(F.col("keep"), F.col("rank"))).alias("old_rank"),
-            F.max(F.when(F.col("keep"), F.col("has_out"))).alias("has_out"),
-        )
-        updated = spread.select(
-            F.col("dst").alias("node"),
-            "has_out",
-            "old_rank",
-            (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling / n))).alias("rank"),
-        )
-        updated = _checkpoint(updated) if round_no % checkpoint_every == 0 else updated.cache()
-        delta, dangling = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old_rank"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        ranks.unpersist()
-        ranks = updated.select("node", "has_out", "rank")
+    rounds = 0
+    while rounds < max_rounds:
+        for _ in range(min(rounds_per_check, max_rounds - rounds)):
+            values = (
+                values.join(links, values.node == links.src)
+                .groupBy("dst")
+                .agg(
+                    F.sum(F.col("x") * F.col("share")).alias("inflow"),
+                    F.max(F.when(F.col("keep"), F.col("x"))).alias("old_x"),
+                )
+                .select(
+                    F.col("dst").alias("node"),
+                    "old_x",
+                    (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("x"),
+                )
+            )
+            rounds += 1
+        values = _checkpoint(values)
+        delta = values.agg(F.sum(F.abs(F.col("x") - F.col("old_x")))).first()[0]
+        values = values.select("node", "x")
         if delta is not None and delta < tolerance:
             break
-    return ranks.select(
+    total = values.agg(F.sum("x")).scalar()
+    return values.select(
         _cell_lat(F.col("node")).alias("cell_lat"),
         _cell_lon(F.col("node")).alias("cell_lon"),
-        "rank",
+        (F.col("x") / total).alias("rank"),
     )

@@ -1,6 +1,3 @@
 -- uses clean_trips
-, w AS (SELECT week, count(*) AS n FROM trips
-  WHERE (origin_latitude BETWEEN 44 AND 48 AND origin_longitude BETWEEN 7.49 AND 13)
-     OR (destination_latitude BETWEEN 44 AND 48 AND destination_longitude BETWEEN 7.49 AND 13)
-  GROUP BY week)
+, w AS (SELECT week, count(*) AS n FROM trips GROUP BY week)
 SELECT coalesce(avg(n), 0.0)::DOUBLE AS weekly_avg_trips FROM w

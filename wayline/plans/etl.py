@@ -18,7 +18,7 @@ from wayline.operators.cleaning import clean_trip_lines
 from wayline.operators.landing import file_landings
 from wayline.plans.reports import NORTHERN_BOX
 from wayline.schema import TRIP_COLUMNS, TRIP_SCHEMA, BoundingBox
-from wayline.session import job_dir, shared_dir
+from wayline.session import job_dir
 from wayline.sources.store import (
     merge_into_days,
     read_fact_table,
@@ -144,17 +144,19 @@ def refresh_touched_days(
 
 
 def _landing_batches(spark: SparkSession, data_dir: str, period: str) -> tuple[DataFrame, list]:
-    """Every landing with its file's clean lines, keyed by the landing's period.
+    """Every landing with its file's clean lines, staged by the landing's period.
 
-    Built once and checkpointed to the shared folder, so replaying the
-    landings batch by batch reads each batch's rows only.
+    The rows are written once to the shared folder, partitioned by batch, so
+    replaying the landings batch by batch reads only that batch's partition.
     """
     landings = read_landed_files(spark, data_dir).select(
-        "file_name", "landed_at", F.date_trunc(period, "landed_at").alias("batch")
+        "file_name", "landed_at", F.to_date(F.date_trunc(period, "landed_at")).alias("batch")
     )
     trips = clean_trip_lines(read_trip_lines(spark, data_dir))
-    shared_dir(spark)
-    staged = trips.join(landings, "file_name", "inner").checkpoint(eager=True)
+    stage_path = job_dir(spark, "landing_batches")
+    trips.join(landings, "file_name", "inner").write.partitionBy("batch").parquet(stage_path)
+    schema = T.StructType(APPENDED_SCHEMA.fields + [T.StructField("batch", T.DateType(), True)])
+    staged = spark.read.schema(schema).parquet(stage_path)
     batches = sorted(r[0] for r in landings.select("batch").distinct().collect())
     return staged, batches
 

@@ -184,9 +184,9 @@ def weekly_avg_bbox_per_cell(
 def weekly_avg_area(
     spark: SparkSession,
     data_dir: str,
-    box: dict | BoundingBox | None = ALPINE_BOX,
+    box: dict | BoundingBox | None = None,
     region: str | None = None,
-    mode: str = "either",
+    mode: str = "origin",
 ) -> DataFrame:
     return weekly.weekly_avg_area(
         clean_trips(spark, data_dir), _box(box) if box is not None else None, region, mode
