@@ -107,3 +107,17 @@ def test_week_is_monday(spark):
     df = spark.createDataFrame(rows, "t timestamp_ntz")
     got = [r[0] for r in df.select(week_start(F.col("t"))).collect()]
     assert got == [datetime.date(2018, 4, 30), datetime.date(2018, 5, 7), datetime.date(2018, 12, 31), None]
+
+
+def test_point_cleaning_is_idempotent(spark):
+    from wayline.functions import clean_point_text
+
+    df = spark.createDataFrame([(t,) for t, _ in POINT_CASES], "t string")
+    once = df.select(clean_point_text(F.col("t")).alias("c"))
+    twice = once.select(F.col("c"), clean_point_text(F.col("c")).alias("cc"))
+    for row, (_, want) in zip(twice.collect(), POINT_CASES):
+        assert row.c == row.cc
+        if want[0] is None:
+            assert row.c is None
+    lon, lat = point_lon_lat(F.col("c"))
+    assert [tuple(r) for r in once.select(lon, lat).collect()] == [w for _, w in POINT_CASES]

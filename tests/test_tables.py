@@ -151,3 +151,21 @@ def test_saved_queries_bind_text_and_numbers(spark, small_dir):
     out = saved_sql.sql_report_run(spark, small_dir)
     assert {r.report for r in out.collect()} <= {n for n, _ in saved_sql.SAVED_REPORT_RUN}
     assert out.where(F.col("report") == "weekly_avg_trips_region").count() == 1
+
+
+def test_csv_line_numbers_survive_split_files(spark, scratch):
+    root = f"{scratch}/landing"
+    os.makedirs(f"{root}/landing/acme/2024-01-03")
+    n = 20000
+    with open(f"{root}/landing/acme/2024-01-03/big.csv", "w") as fh:
+        fh.write("region,origin_coord,destination_coord,datetime,datasource\n")
+        for i in range(n):
+            fh.write(f"R{i},POINT ({i % 180} 1),POINT (1 2),2024-01-03 10:00:00,acme\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = read_landed_csv(spark, root).select("region", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == n
+    assert all(r.region == f"R{r.line_no - 1}" for r in rows)

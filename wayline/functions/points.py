@@ -41,3 +41,15 @@ def point_lon_lat(text: Column) -> tuple[Column, Column]:
     lat = F.substring_index(numbers, " ", -1).try_cast("double")
     valid = matched & (F.abs(lon) <= 180.0) & (F.abs(lat) <= 90.0)
     return F.when(valid, lon), F.when(valid, lat)
+
+
+def clean_point_text(text: Column) -> Column:
+    """Rewrite valid point text to ``POINT (lon lat)``; NULL when the text is invalid.
+
+    The numbers are the tokens as written (``0.857659e1`` stays as is), never a
+    double printed back, so no digits are gained or lost.
+    """
+    rewritten = F.regexp_replace(text, POINT_PATTERN, _MATCHED + "$1 $2")
+    numbers = F.substring(rewritten, 2, 1 << 20)
+    lon, lat = point_lon_lat(text)
+    return F.when(lon.isNotNull(), F.concat(F.lit("POINT ("), numbers, F.lit(")")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.points import point_lon_lat
+from wayline.functions.points import clean_point_text, point_lon_lat
 from wayline.functions.times import parse_trip_datetime
 
 LINE_KEY = ["file_name", "line_no"]
@@ -92,3 +92,20 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
         F.col("destination_coord").alias("raw_destination"),
         "raw_datetime",
     )
+
+
+def clean_coordinates(lines: DataFrame) -> DataFrame:
+    """Every distinct line with both point fields rewritten to ``POINT (lon lat)``.
+
+    A malformed point becomes NULL and the line stays; the other fields pass
+    through unchanged.
+    """
+    return distinct_lines(lines).select(
+        "file_name",
+        "line_no",
+        "region",
+        clean_point_text(F.col("origin_coord")).alias("origin_coord"),
+        clean_point_text(F.col("destination_coord")).alias("destination_coord"),
+        "datetime",
+        "datasource",
+    )

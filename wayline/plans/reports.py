@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators import aggregates, approx, areas, classify, clustering, graph, landing
 from wayline.operators import ranking, weekly
+from wayline.operators.cleaning import clean_coordinates as _clean_coordinates
 from wayline.operators.cleaning import clean_trip_lines
 from wayline.operators.cleaning import quarantine_bad_lines as _quarantine
 from wayline.operators.features import trip_features as _trip_features
@@ -43,6 +44,10 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.ingest_audit(clean_trips(spark, data_dir))
 
 
+def clean_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean_coordinates(read_trip_lines(spark, data_dir))
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantine(read_trip_lines(spark, data_dir))
 
