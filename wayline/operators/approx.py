@@ -9,6 +9,7 @@ from wayline.functions.grid import cell
 from wayline.functions.times import time_of_day, week_start
 from wayline.operators.features import with_origin_cell
 from wayline.operators.landing import hours_between, lines_with_landing
+from wayline.session import shared_dir
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5% error
 # bound sits five standard deviations out.
@@ -70,18 +71,23 @@ def approx_landing_lag_quantiles(
 def approx_top_origin_cells(trips: DataFrame, share: float = 0.0075) -> DataFrame:
     """Origin cells holding at least ``share`` of all trips with an origin cell.
 
-    Counts are exact per cell (partial aggregation keeps each task's memory
-    bounded by the cells it sees); the total is a scalar subquery over the
-    per-cell counts, so only the small cell table is read twice.
+    One pass over the trips: a combining aggregate counts trips per cell (each
+    task's memory is bounded by the cells it sees, never by its trips) and
+    the per-cell table - bounded by the grid, not by the data - is
+    checkpointed to the shared folder. The total and the cut then read only
+    that small table. Counts are exact, so the 0.75% cut keeps every cell
+    above 1% and none below 0.5%.
     """
+    shared_dir(trips.sparkSession)
     counts = (
         with_origin_cell(trips)
         .where(F.col("origin_latitude").isNotNull() & F.col("origin_longitude").isNotNull())
         .groupBy("origin_latitude", "origin_longitude")
         .agg(F.count(F.lit(1)).alias("est_count"))
+        .checkpoint(eager=True)
     )
-    total = counts.agg(F.sum("est_count")).scalar()
-    return counts.where(F.col("est_count") >= F.lit(share) * total)
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.where(F.col("est_count") >= F.lit(share * total))
 
 
 def line_sample(lines: DataFrame, rate: float, seed: int = 17) -> DataFrame:

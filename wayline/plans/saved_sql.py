@@ -17,7 +17,7 @@ from wayline.operators import aggregates
 from wayline.operators.filters import box_predicate
 from wayline.operators.weekly import count_per_week
 from wayline.plans.reports import ALPINE_BOX, NORTHERN_BOX, clean_trips
-from wayline.schema import BoundingBox
+from wayline.schema import GROUP_KEYS, BoundingBox
 from wayline.session import job_dir
 from wayline.sources.store import read_summary_table, write_summary_table
 
@@ -89,6 +89,7 @@ def python_report_run(
     box: dict | BoundingBox = ALPINE_BOX,
     regions: tuple[str, ...] = ("Velmora", "Brastov", "Ardeno"),
     show_rows: int = 20,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Print the repeated similar-trip groups, then weekly averages per scenario.
 
@@ -99,8 +100,14 @@ def python_report_run(
     box = box if isinstance(box, BoundingBox) else BoundingBox(**box)
     trips = clean_trips(spark, data_dir)
     repeated = aggregates.repeated_trip_groups(aggregates.group_similar_trips(trips), 2)
-    print("similar trips reported more than once:")
-    repeated.orderBy(F.col("trip_count").desc()).show(show_rows, truncate=False)
+    # Every repeated group is kept as a report table; the console shows the largest.
+    path = f"{report_dir or job_dir(spark, 'python_report')}/repeated_trip_groups"
+    repeated.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    print(f"similar trips reported more than once: {stored.count()} groups, all stored in {path}")
+    stored.orderBy(F.col("trip_count").desc(), *[F.col(k).asc_nulls_last() for k in GROUP_KEYS]).show(
+        show_rows, truncate=False
+    )
 
     tags = [F.when(F.coalesce(box_predicate(box, "origin"), F.lit(False)), F.lit("box_origin"))]
     tags += [F.when(F.col("region") == F.lit(r), F.lit(f"region:{r}")) for r in regions]
