@@ -209,6 +209,7 @@ def test_counts_sum_to_input_and_either_is_union(spark, small_dir):
     per_cell = weekly.weekly_cell_counts(t, box).agg(F.avg("weekly_trips")).first()[0]
     per_week = weekly.weekly_avg_area(t, box=box).first()[0]
     assert per_cell <= per_week
+    t.unpersist()
 
 
 def test_results_ignore_input_partitioning(spark, small_dir):

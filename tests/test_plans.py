@@ -12,6 +12,15 @@ from wayline.schema import BoundingBox
 from wayline.sources.store import read_fact_table
 
 
+import pytest
+
+
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Cached tables from other tests would replace the scans these plans check.
+    spark.catalog.clearCache()
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
