@@ -1,9 +1,9 @@
 """k-means hotspots of trip origins in one region.
 
 The points stay on the executors (cached, and checkpointed to the shared
-folder); each round is one aggregate that returns k rows - per-cluster sums,
-counts and how many points changed cluster - so only k centres ever reach the
-Spark driver.
+folder); each round is one global aggregate returning one row - per-cluster sums
+and counts and how many points changed cluster - so only k centres ever
+reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -49,46 +49,56 @@ def origin_hotspot_kmeans(trips: DataFrame, region: str, k: int = 5, max_rounds:
     A centre without points stays where it is.
     """
     spark = trips.sparkSession
-    in_region = filter_region(trips, region).where(
-        F.col("origin_lon").isNotNull() & F.col("origin_lat").isNotNull()
+    shared_dir(spark)
+    points = (
+        filter_region(trips, region)
+        .where(F.col("origin_lon").isNotNull() & F.col("origin_lat").isNotNull())
+        .select(F.col("origin_lon").alias("x"), F.col("origin_lat").alias("y"))
+        .checkpoint(eager=True)
+        .cache()
     )
+    # Seeds come from the stored points, so the lines are read only once.
     seeds = (
-        busiest_origin_cells(in_region, n=k)
+        busiest_origin_cells(
+            points.select(F.lit(region).alias("region"), F.col("x").alias("origin_lon"),
+                          F.col("y").alias("origin_lat")),
+            n=k,
+        )
         .orderBy("rank")
         .select("origin_longitude", "origin_latitude")
         .collect()
     )
     if not seeds:
+        points.unpersist()
         return spark.createDataFrame([], KMEANS_SCHEMA)
-    shared_dir(spark)
-    points = in_region.select(F.col("origin_lon").alias("x"), F.col("origin_lat").alias("y")).checkpoint(
-        eager=True
-    ).cache()
     centres = [(float(r[0]), float(r[1])) for r in seeds]
     previous: list[tuple[float, float]] | None = None
     counts = [0] * len(centres)
+    k_found = len(centres)
     for round_no in range(1, max_rounds + 1):
         current = nearest_centre(centres)
         before = nearest_centre(previous) if previous is not None else F.lit(-1)
-        stats = (
-            points.select(current.alias("c"), before.alias("p"), "x", "y")
-            .groupBy("c")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("x").alias("sx"),
-                F.sum("y").alias("sy"),
-                F.count_if(F.col("c") != F.col("p")).alias("moved"),
-            )
-            .collect()
-        )
-        moved = sum(r["moved"] for r in stats)
+        labelled = points.select(current.alias("c"), before.alias("p"), "x", "y")
+        # One global aggregate with k columns per statistic: every task
+        # combines its points, and only k small sums leave each task.
+        sums = []
+        for i in range(k_found):
+            mine = F.col("c") == F.lit(i)
+            sums += [
+                F.count_if(mine).alias(f"n{i}"),
+                F.sum(F.when(mine, F.col("x"))).alias(f"sx{i}"),
+                F.sum(F.when(mine, F.col("y"))).alias(f"sy{i}"),
+            ]
+        stats = labelled.agg(F.count_if(F.col("c") != F.col("p")).alias("moved"), *sums).first()
         moved_centres = list(centres)
-        counts = [0] * len(centres)
-        for r in stats:
-            moved_centres[r["c"]] = (r["sx"] / r["n"], r["sy"] / r["n"])
-            counts[r["c"]] = r["n"]
+        counts = [0] * k_found
+        for i in range(k_found):
+            n = stats[f"n{i}"]
+            counts[i] = n
+            if n:
+                moved_centres[i] = (stats[f"sx{i}"] / n, stats[f"sy{i}"] / n)
         previous, centres = centres, moved_centres
-        if round_no > 1 and moved == 0:
+        if round_no > 1 and stats["moved"] == 0:
             break
     points.unpersist()
     rows = [(i, cx, cy, counts[i]) for i, (cx, cy) in enumerate(centres)]
