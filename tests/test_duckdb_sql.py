@@ -12,9 +12,9 @@ import pytest
 
 from tests.helpers import normalized
 from wayline.plans import etl, reports, saved_sql
-from wayline.plans.reference_sql import reference_sql
+from wayline.plans.duckdb_sql import duckdb_statements
 
-SQL = reference_sql()
+SQL = duckdb_statements()
 JOBS = {name: getattr(reports, name, None) or getattr(etl, name, None) or getattr(saved_sql, name, None)
         for name in SQL}
 
@@ -33,7 +33,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference(spark, data_root, scale, name):
+def test_job_matches_duckdb_statement(spark, data_root, scale, name):
     data_dir = f"{data_root}/{scale}"
     df = JOBS[name](spark, data_dir)
     columns, expected = duck_rows(data_dir, SQL[name])

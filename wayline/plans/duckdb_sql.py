@@ -29,7 +29,7 @@ def compose(text: str) -> str:
     return prefix + "\n" + text[len(_MARKER):].strip()
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     out = {}
     for item in sorted(_folder().iterdir(), key=lambda p: p.name):
         name = item.name

@@ -166,7 +166,7 @@ def append_trip_batch(
 ) -> DataFrame:
     """Replay the landing log in time order, appending each landing's lines as it arrives.
 
-    Like the original chunked loader, nothing is de-duplicated across
+    As a chunked loader does, nothing is de-duplicated across
     landings: a resent file's lines appear once per landing. Landings are
     grouped into ``period`` batches (landing order is kept between batches);
     a failed append raises instead of being skipped.
