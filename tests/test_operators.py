@@ -221,3 +221,34 @@ def test_results_ignore_input_partitioning(spark, small_dir):
     a = aggregates.group_similar_trips(clean_trip_lines(lines)).collect()
     b = aggregates.group_similar_trips(clean_trip_lines(lines.repartition(13))).collect()
     assert normalized(a) == normalized(b)
+
+
+def test_provider_silence_gaps_against_brute_force(spark, data_root):
+    import datetime as dt
+    from collections import defaultdict
+
+    from wayline.operators.landing import file_landings, provider_silence_gaps
+    from wayline.plans import reports
+    from wayline.sources.tables import read_landed_files
+
+    data_dir = f"{data_root}/sf0.01"
+    trips = reports.clean_trips(spark, data_dir)
+    landed = read_landed_files(spark, data_dir)
+    got = sorted((r.datasource, r.gap_start, r.gap_end, r.silent_days)
+                 for r in provider_silence_gaps(trips, landed).collect())
+    provider = {r.file_name: r.provider for r in file_landings(landed).collect()}
+    days = defaultdict(set)
+    for r in trips.select("file_name", "trip_date").collect():
+        if r.trip_date is not None:
+            days[provider[r.file_name]].add(r.trip_date)
+    want = []
+    for name, ds in days.items():
+        d, last = min(ds), max(ds)
+        while d <= last:
+            if d not in ds:
+                start = d
+                while d not in ds:
+                    d += dt.timedelta(days=1)
+                want.append((name, start, d - dt.timedelta(days=1), (d - start).days))
+            d += dt.timedelta(days=1)
+    assert got == sorted(want)

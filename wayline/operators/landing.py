@@ -9,7 +9,7 @@ size is small enough and otherwise shuffles both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.cleaning import distinct_lines
@@ -143,3 +143,29 @@ def ingest_audit(trips: DataFrame) -> DataFrame:
         F.count_if(F.col("destination_lon").isNull()).alias("null_destination"),
         F.count_if(F.col("datetime").isNull()).alias("null_datetime"),
     )
+
+
+def provider_silence_gaps(trips: DataFrame, landed_files: DataFrame, min_days: int = 1) -> DataFrame:
+    """Runs of whole days inside a provider's active period with none of its trips.
+
+    A trip's provider is its file's provider in the landing log. The active
+    period runs from the provider's first to its last trip day. Each gap of at
+    least ``min_days`` days gives one row with its first and last silent day.
+    Trips are first reduced to distinct (provider, day) pairs, so the window
+    only ever sees calendar-bounded rows.
+    """
+    days = (
+        lines_with_landing(trips.where(F.col("trip_date").isNotNull()), landed_files)
+        .select(F.col("provider").alias("datasource"), "trip_date")
+        .distinct()
+    )
+    following = F.lead("trip_date").over(Window.partitionBy("datasource").orderBy("trip_date"))
+    gaps = days.withColumn("next_day", following).where(
+        F.datediff(F.col("next_day"), F.col("trip_date")) > 1
+    )
+    return gaps.select(
+        "datasource",
+        F.date_add("trip_date", 1).alias("gap_start"),
+        F.date_sub("next_day", 1).alias("gap_end"),
+        (F.datediff("next_day", "trip_date") - 1).alias("silent_days"),
+    ).where(F.col("silent_days") >= min_days)

@@ -256,6 +256,12 @@ def datasource_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.datasource_mismatch(read_trip_lines(spark, data_dir), read_landed_files(spark, data_dir))
 
 
+def provider_silence_gaps(spark: SparkSession, data_dir: str, min_days: int = 1) -> DataFrame:
+    return landing.provider_silence_gaps(
+        clean_trips(spark, data_dir), read_landed_files(spark, data_dir), min_days
+    )
+
+
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.duplicate_trip_report(read_trip_lines(spark, data_dir))
 
