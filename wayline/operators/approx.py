@@ -26,11 +26,10 @@ def approx_distinct_cells_per_region(trips: DataFrame, rsd: float = DISTINCT_RSD
         & F.col("origin_latitude").isNotNull()
         & F.col("origin_longitude").isNotNull()
     )
-    return cells.groupBy("region").agg(
-        F.approx_count_distinct(F.struct("origin_latitude", "origin_longitude"), rsd).alias(
-            "approx_cells"
-        )
-    )
+    # The sketch takes one 64-bit hash per trip: cheaper than hashing a struct,
+    # and a collision among a region's cells is vanishingly unlikely.
+    key = F.xxhash64("origin_latitude", "origin_longitude")
+    return cells.groupBy("region").agg(F.approx_count_distinct(key, rsd).alias("approx_cells"))
 
 
 def _cell_or_marker(column: Column) -> Column:
@@ -39,7 +38,9 @@ def _cell_or_marker(column: Column) -> Column:
 
 def approx_similar_group_count(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate number of similar-trip groups per region, without building the groups."""
-    key = F.struct(
+    # NULL cells become an out-of-range marker so that, say, (NULL, 5) and
+    # (5, NULL) hash differently; the sketch then takes one 64-bit hash.
+    key = F.xxhash64(
         time_of_day(F.col("datetime")),
         _cell_or_marker(F.col("origin_lat")),
         _cell_or_marker(F.col("origin_lon")),
