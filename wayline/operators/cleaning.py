@@ -52,8 +52,28 @@ def clean_trip_lines(lines: DataFrame) -> DataFrame:
     One row per distinct (file_name, line_no). Region and datasource keep their
     text exactly (NULL kept). Invalid points become NULL coordinates and
     invalid times a NULL datetime; the row itself always stays.
+
+    Parsing is written into the de-duplicating aggregate (over the first copy
+    of each field), so it runs after the shuffle on the line key, once per
+    line, and a filter on a parsed column stays above the aggregate instead of
+    repeating the parse below it. Unused columns are pruned before the shuffle.
     """
-    return parse_lines(distinct_lines(lines))
+    o_lon, o_lat = point_lon_lat(F.first("origin_coord"))
+    d_lon, d_lat = point_lon_lat(F.first("destination_coord"))
+    parsed = lines.groupBy("file_name", "line_no").agg(
+        F.first("region").alias("region"),
+        o_lon.alias("origin_lon"),
+        o_lat.alias("origin_lat"),
+        d_lon.alias("destination_lon"),
+        d_lat.alias("destination_lat"),
+        parse_trip_datetime(F.first("datetime")).alias("datetime"),
+        F.first("datasource").alias("datasource"),
+    )
+    return parsed.select(
+        "region", "origin_lon", "origin_lat", "destination_lon", "destination_lat",
+        "datetime", "datasource", F.to_date("datetime").alias("trip_date"),
+        "file_name", "line_no",
+    )
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -61,36 +81,26 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 
     ``reasons`` lists the codes that hold (bad_datetime, bad_destination,
     bad_origin), sorted and comma-joined. Empty fields are never a reason.
+    Like the clean trips, the parse sits inside the de-duplicating aggregate,
+    so each text is parsed once.
     """
-    distinct = distinct_lines(lines)
-    bad_origin = F.col("origin_coord").isNotNull() & F.col("origin_lon").isNull()
-    bad_destination = F.col("destination_coord").isNotNull() & F.col("destination_lon").isNull()
-    bad_datetime = F.col("raw_datetime").isNotNull() & F.col("datetime").isNull()
-    joined = distinct.select(
-        "file_name", "line_no", "origin_coord", "destination_coord",
-        F.col("datetime").alias("raw_datetime"),
-    )
-    o_lon, _ = point_lon_lat(F.col("origin_coord"))
-    d_lon, _ = point_lon_lat(F.col("destination_coord"))
-    with_parsed = joined.select(
-        "*",
-        o_lon.alias("origin_lon"),
-        d_lon.alias("destination_lon"),
-        parse_trip_datetime(F.col("raw_datetime")).alias("datetime"),
+    origin, destination, when = F.first("origin_coord"), F.first("destination_coord"), F.first("datetime")
+    per_line = lines.groupBy("file_name", "line_no").agg(
+        origin.alias("raw_origin"),
+        destination.alias("raw_destination"),
+        when.alias("raw_datetime"),
+        (origin.isNotNull() & point_lon_lat(origin)[0].isNull()).alias("bad_origin"),
+        (destination.isNotNull() & point_lon_lat(destination)[0].isNull()).alias("bad_destination"),
+        (when.isNotNull() & parse_trip_datetime(when).isNull()).alias("bad_datetime"),
     )
     reasons = F.concat_ws(
         ",",
-        F.when(bad_datetime, F.lit("bad_datetime")),
-        F.when(bad_destination, F.lit("bad_destination")),
-        F.when(bad_origin, F.lit("bad_origin")),
+        F.when(F.col("bad_datetime"), F.lit("bad_datetime")),
+        F.when(F.col("bad_destination"), F.lit("bad_destination")),
+        F.when(F.col("bad_origin"), F.lit("bad_origin")),
     )
-    return with_parsed.where(bad_origin | bad_destination | bad_datetime).select(
-        "file_name",
-        "line_no",
-        reasons.alias("reasons"),
-        F.col("origin_coord").alias("raw_origin"),
-        F.col("destination_coord").alias("raw_destination"),
-        "raw_datetime",
+    return per_line.where(F.col("bad_origin") | F.col("bad_destination") | F.col("bad_datetime")).select(
+        "file_name", "line_no", reasons.alias("reasons"), "raw_origin", "raw_destination", "raw_datetime"
     )
 
 
