@@ -123,6 +123,8 @@ def python_report_run(
         .orderBy("pos")
         .drop("pos")
     )
+    # One row per requested scenario: store it once, print it, return the stored rows.
+    result = result.checkpoint(eager=True)
     print("weekly averages:")
     result.show(truncate=False)
     return result
