@@ -18,7 +18,7 @@ from wayline.operators.filters import box_predicate
 from wayline.operators.weekly import count_per_week
 from wayline.plans.reports import ALPINE_BOX, NORTHERN_BOX, clean_trips
 from wayline.schema import GROUP_KEYS, BoundingBox
-from wayline.session import job_dir
+from wayline.session import job_dir, shared_dir
 from wayline.sources.store import read_summary_table, write_summary_table
 
 # The four reports the saved-query run prints, with the values they are run for.
@@ -124,6 +124,7 @@ def python_report_run(
         .drop("pos")
     )
     # One row per requested scenario: store it once, print it, return the stored rows.
+    shared_dir(spark)
     result = result.checkpoint(eager=True)
     print("weekly averages:")
     result.show(truncate=False)
