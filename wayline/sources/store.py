@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayline.schema import GROUPED_TRIP_SCHEMA, TRIP_SCHEMA
+from wayline.session import shared_dir
 
 SUMMARY_CLUSTER_KEYS = ["region", "time_of_day", "datasources"]
 FACT_SORT_KEYS = ["trip_date", "region", "datasource"]
@@ -112,5 +113,6 @@ def merge_into_days(
     stored = read_fact_table(spark, path, schema).where(_day_filter(days, has_null))
     kept = stored.join(incoming.select(*key), list(key), "left_anti")
     # Cut lineage to the stored files before they are overwritten.
+    shared_dir(spark)
     merged = kept.unionByName(incoming).checkpoint(eager=True)
     overwrite_days(merged, path)
