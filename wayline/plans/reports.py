@@ -228,6 +228,10 @@ def weekly_avg_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.weekly_avg_per_area(clean_trips(spark, data_dir), read_region_areas(spark, data_dir))
 
 
+def area_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.area_flow_matrix(clean_trips(spark, data_dir), read_region_areas(spark, data_dir))
+
+
 def points_outside_region_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.points_outside_region_area(
         clean_trips(spark, data_dir), read_region_areas(spark, data_dir)
