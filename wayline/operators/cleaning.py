@@ -76,34 +76,53 @@ def clean_trip_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct line whose point or time text cleaning rejects.
-
-    ``reasons`` lists the codes that hold (bad_datetime, bad_destination,
-    bad_origin), sorted and comma-joined. Empty fields are never a reason.
-    Like the clean trips, the parse sits inside the de-duplicating aggregate,
-    so each text is parsed once.
-    """
-    origin, destination, when = F.first("origin_coord"), F.first("destination_coord"), F.first("datetime")
-    per_line = lines.groupBy("file_name", "line_no").agg(
+def _rejections(origin, destination, when) -> list:
+    return [
         origin.alias("raw_origin"),
         destination.alias("raw_destination"),
         when.alias("raw_datetime"),
         (origin.isNotNull() & point_lon_lat(origin)[0].isNull()).alias("bad_origin"),
         (destination.isNotNull() & point_lon_lat(destination)[0].isNull()).alias("bad_destination"),
         (when.isNotNull() & parse_trip_datetime(when).isNull()).alias("bad_datetime"),
-    )
+    ]
+
+
+def _quarantine_rows(flagged: DataFrame) -> DataFrame:
     reasons = F.concat_ws(
         ",",
         F.when(F.col("bad_datetime"), F.lit("bad_datetime")),
         F.when(F.col("bad_destination"), F.lit("bad_destination")),
         F.when(F.col("bad_origin"), F.lit("bad_origin")),
     )
-    return per_line.where(F.col("bad_origin") | F.col("bad_destination") | F.col("bad_datetime")).select(
+    return flagged.where(F.col("bad_origin") | F.col("bad_destination") | F.col("bad_datetime")).select(
         "file_name", "line_no", reasons.alias("reasons"), "raw_origin", "raw_destination", "raw_datetime"
     )
 
 
+def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct line whose point or time text cleaning rejects.
+
+    ``reasons`` lists the codes that hold (bad_datetime, bad_destination,
+    bad_origin), sorted and comma-joined. Empty fields are never a reason.
+    Like the clean trips, the parse sits inside the de-duplicating aggregate,
+    so each text is parsed once.
+    """
+    per_line = lines.groupBy("file_name", "line_no").agg(
+        *_rejections(F.first("origin_coord"), F.first("destination_coord"), F.first("datetime"))
+    )
+    return _quarantine_rows(per_line)
+
+
+def quarantine_distinct_lines(distinct: DataFrame) -> DataFrame:
+    """The quarantine rows of lines that are already one per (file_name, line_no)."""
+    flagged = distinct.select(
+        "file_name",
+        "line_no",
+        *_rejections(F.col("origin_coord"), F.col("destination_coord"), F.col("datetime")),
+    )
+    return _quarantine_rows(flagged)
+
+
 def clean_coordinates(lines: DataFrame) -> DataFrame:
     """Every distinct line with both point fields rewritten to ``POINT (lon lat)``.
 
