@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.grid import cell
-from wayline.functions.times import calendar_fields, time_of_day, week_start
+from wayline.functions.times import calendar_fields, time_of_day
 
 
 def with_origin_cell(trips: DataFrame) -> DataFrame:
@@ -28,14 +28,6 @@ def with_cells(trips: DataFrame) -> DataFrame:
     return with_destination_cell(with_origin_cell(trips))
 
 
-def with_time_of_day(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("time_of_day", time_of_day(F.col("datetime")))
-
-
-def with_week(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("week", week_start(F.col("datetime")))
-
-
 def trip_features(trips: DataFrame) -> DataFrame:
     """Every clean trip with its cells, time of day, hour, weekday, month and week."""
     fields = calendar_fields(F.col("datetime"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayline.functions.grid import CELL_MARGIN, cell
@@ -125,6 +124,3 @@ class BoundingBox:
         )
         return near & self.contains_cell(cell(lat), cell(lon))
 
-
-def lit_null(data_type: T.DataType) -> Column:
-    return F.lit(None).cast(data_type)
