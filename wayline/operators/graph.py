@@ -99,9 +99,9 @@ def connected_cell_zones(trips: DataFrame, max_rounds: int = 200) -> DataFrame:
 def cell_flow_rank(
     trips: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_rounds: int = 400,
-    rounds_per_check: int = 10,
+    rounds_per_check: int = 20,
 ) -> DataFrame:
     """PageRank of every cell over the weighted trip flow graph.
 
