@@ -60,10 +60,15 @@ def test_stored_table_prunes_days_and_pushes_box(spark, small_dir, scratch):
 
 def test_column_pruning_reaches_the_line_scan(spark, small_dir):
     text = plan(reports.trips_per_region(spark, small_dir))
-    assert "ReadSchema: struct<region:string,file_name:string,line_no:bigint>" in text
+    assert "ReadSchema: struct<region:string,datasource:string,file_name:string,line_no:bigint>" in text
 
 
 def test_sample_shrinks_before_the_dedup_shuffle(spark, small_dir):
     text = plan(reports.sampled_weekly_avg_by_region(spark, small_dir, 0.1))
     scan_side = text.split("Exchange hashpartitioning(file_name")[-1]
     assert "xxhash64" in scan_side
+
+
+def test_region_filter_reaches_the_line_scan(spark, small_dir):
+    text = plan(reports.filter_region(spark, small_dir, "Brastov"))
+    assert "PushedFilters: [IsNotNull(region), EqualTo(region,Brastov)]" in text

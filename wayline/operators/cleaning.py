@@ -60,14 +60,15 @@ def clean_trip_lines(lines: DataFrame) -> DataFrame:
     """
     o_lon, o_lat = point_lon_lat(F.first("origin_coord"))
     d_lon, d_lat = point_lon_lat(F.first("destination_coord"))
-    parsed = lines.groupBy("file_name", "line_no").agg(
-        F.first("region").alias("region"),
+    # Region and datasource join the line key: copies of a line carry the same
+    # text, so the groups do not change, and a filter on either field now
+    # reaches the scan and shrinks the shuffle instead of running after it.
+    parsed = lines.groupBy("file_name", "line_no", "region", "datasource").agg(
         o_lon.alias("origin_lon"),
         o_lat.alias("origin_lat"),
         d_lon.alias("destination_lon"),
         d_lat.alias("destination_lat"),
         parse_trip_datetime(F.first("datetime")).alias("datetime"),
-        F.first("datasource").alias("datasource"),
     )
     return parsed.select(
         "region", "origin_lon", "origin_lat", "destination_lon", "destination_lat",

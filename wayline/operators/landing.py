@@ -108,12 +108,15 @@ def landing_delay_by_datasource(landed_files: DataFrame) -> DataFrame:
 
 
 def datasource_mismatch(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Distinct lines whose datasource text is NULL or differs from their file's provider."""
+    """Distinct lines whose datasource text is NULL or differs from their file's provider.
+
+    Copies of a line share their text, so the mismatch test runs before the
+    de-duplication and only mismatching lines cross its shuffle.
+    """
     providers = file_landings(landed_files).select("file_name", "provider")
-    joined = distinct_lines(lines).select("file_name", "line_no", "datasource").join(
-        providers, "file_name", "inner"
-    )
-    return joined.where(~F.col("datasource").eqNullSafe(F.col("provider"))).select(
+    joined = lines.select("file_name", "line_no", "datasource").join(providers, "file_name", "inner")
+    mismatching = joined.where(~F.col("datasource").eqNullSafe(F.col("provider")))
+    return mismatching.dropDuplicates(["file_name", "line_no"]).select(
         "file_name",
         "line_no",
         F.col("datasource").alias("line_datasource"),
@@ -122,16 +125,18 @@ def datasource_mismatch(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_report(lines: DataFrame) -> DataFrame:
-    """Trips reported more than once in one file under different line numbers."""
+    """Trips reported more than once in one file under different line numbers.
+
+    One aggregate over (file, five raw fields): the set of line numbers drops
+    resent copies of a line (they share their number) and its size counts the
+    copies, so no separate de-duplicating shuffle is needed.
+    """
     fields = ["file_name", "region", "origin_coord", "destination_coord", "datetime", "datasource"]
     return (
-        distinct_lines(lines)
-        .groupBy(*fields)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.array_sort(F.collect_list("line_no")).alias("line_nos"),
-        )
-        .where(F.col("copies") >= 2)
+        lines.groupBy(*fields)
+        .agg(F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+        .where(F.size("line_nos") >= 2)
+        .select(*fields, F.size("line_nos").cast("long").alias("copies"), "line_nos")
     )
 
 
