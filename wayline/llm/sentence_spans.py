@@ -20,11 +20,21 @@ from wayline.llm.work import stored
 
 # A sentence ends with its marks, closing quotes and white space, or with its line.
 SENTENCE = re.compile(r"""(?:[^.!?\n]++|[.!?]++(?!["')\]]*+(?:\s|$)))*+(?:[.!?]++["')\]]*+\s*|\n\s*|$)""")
+CLAUSE = re.compile(r"(?<=[,;:]\s)(?=\S)")
+LONG_SENTENCE = 12
 
 
 def sentences(text: str) -> list[str]:
-    """The sentences of a text; joined, they are the text again."""
-    return [s for s in SENTENCE.findall(text) if s]
+    """The sentences of a text; joined, they are the text again.
+
+    Those of more than LONG_SENTENCE spaces are split into clauses, or else a
+    passage of two or three long sentences, the outer ones cut short, would
+    leave no whole run.
+    """
+    found = []
+    for s in SENTENCE.findall(text):
+        found += CLAUSE.split(s) if s.count(" ") > LONG_SENTENCE else [s] if s else []
+    return found
 
 
 def sentence_runs(text: str, min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
@@ -73,7 +83,7 @@ def drop_repeated_passages(
     gone = again.select("id", "print", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("n") - 1)).alias("sentence"))
     gone = gone.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_set("sentence").alias("_gone"))
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print"))
-    joined = docs.drop("n_removed").join(stored(gone, "repeated-sentences"), same, "left")
+    joined = docs.drop("n_removed").join(gone.hint("merge"), same, "left")  # one plan at every size
     changed = F.col("_gone").isNotNull()
     trimmed = cut(F.when(changed, text).otherwise(""), F.coalesce("_gone", F.array().cast("array<int>")))
     return (

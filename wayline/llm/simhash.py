@@ -134,4 +134,4 @@ def keep_one_per_group(
         F.min("fingerprint").alias("_chosen")
     )
     same = F.col(id_column).eqNullSafe(F.col("component_id")) & (F.col("_print") == F.col("_chosen"))
-    return printed.join(chosen, same, "left_semi").dropDuplicates([id_column, "_print"]).drop("_print")
+    return printed.join(chosen.hint("merge"), same, "left_semi").dropDuplicates([id_column, "_print"]).drop("_print")
