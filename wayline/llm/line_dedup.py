@@ -71,7 +71,7 @@ def drop_boilerplate_lines(
         .agg(F.collect_set("line").alias("_drop"))
     )
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print"))
-    joined = docs.drop("n_dropped_lines").join(stored(hits, "line-hits"), same, "left")
+    joined = docs.drop("n_dropped_lines").join(hits.hint("merge"), same, "left")  # one plan at every size
     parts = F.split(text, "\n")
     left = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("_drop", digest(x)), F.lit(False)))
     joined = joined.withColumn("_left", F.when(F.col("_drop").isNotNull(), left))
