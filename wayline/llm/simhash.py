@@ -130,8 +130,8 @@ def keep_one_per_group(
     printed = stored(docs.withColumn("_print", fingerprint(F.col(text_column), shingle_words)), "simhash-docs")
     prints = printed.select(F.col(id_column).alias("_id"), F.col("_print").alias("fingerprint"))
     groups = near_duplicate_groups(prints, "_id", max_bits)
-    chosen = groups.where(F.col("_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("fingerprint").alias("_chosen")
-    )
-    same = F.col(id_column).eqNullSafe(F.col("component_id")) & (F.col("_print") == F.col("_chosen"))
+    chosen = groups.where(F.col("_id").eqNullSafe(F.col("component_id"))).groupBy(
+        F.col("component_id").alias("_first")
+    ).agg(F.min("fingerprint").alias("_chosen"))
+    same = F.col(id_column).eqNullSafe(F.col("_first")) & (F.col("_print") == F.col("_chosen"))
     return printed.join(chosen.hint("merge"), same, "left_semi").dropDuplicates([id_column, "_print"]).drop("_print")
