@@ -254,7 +254,7 @@ def test_provider_silence_gaps_against_brute_force(spark, data_root):
     assert got == sorted(want)
 
 
-def test_area_joins_agree_with_and_without_broadcast(spark, small_dir, monkeypatch):
+def test_area_joins_agree_with_and_without_broadcast(spark, small_dir):
     from tests.helpers import normalized
     from wayline.operators import areas
     from wayline.plans import reports
@@ -262,14 +262,13 @@ def test_area_joins_agree_with_and_without_broadcast(spark, small_dir, monkeypat
 
     t = reports.clean_trips(spark, small_dir)
     boxes = read_region_areas(spark, small_dir)
-    broadcast = {
-        "in": normalized(areas.trips_in_areas(t, boxes).collect()),
-        "avg": normalized(areas.weekly_avg_per_area(t, boxes).collect()),
-        "outside": normalized(areas.points_outside_region_area(t, boxes).collect()),
-    }
-    monkeypatch.setattr(areas, "BROADCAST_AREA_ROWS", 0)
-    assert normalized(areas.trips_in_areas(t, boxes).collect()) == broadcast["in"]
-    assert normalized(areas.weekly_avg_per_area(t, boxes).collect()) == broadcast["avg"]
-    assert normalized(areas.points_outside_region_area(t, boxes).collect()) == broadcast["outside"]
+    jobs = (areas.trips_in_areas, areas.weekly_avg_per_area, areas.points_outside_region_area)
+    before = [normalized(job(t, boxes).collect()) for job in jobs]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert [normalized(job(t, boxes).collect()) for job in jobs] == before
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     invalid = [r for r in areas.weekly_avg_per_area(t, boxes).collect() if not r.valid]
     assert invalid and all(r.per_cell_avg is None and r.origin_avg is None for r in invalid)

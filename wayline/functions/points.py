@@ -36,7 +36,7 @@ def point_lon_lat(text: Column) -> tuple[Column, Column]:
     """
     rewritten = F.regexp_replace(text, POINT_PATTERN, _MATCHED + "$1 $2")
     matched = rewritten != text
-    numbers = F.substring(rewritten, 2, 1 << 20)
+    numbers = F.substr(rewritten, F.lit(2))
     lon = F.substring_index(numbers, " ", 1).try_cast("double")
     lat = F.substring_index(numbers, " ", -1).try_cast("double")
     valid = matched & (F.abs(lon) <= 180.0) & (F.abs(lat) <= 90.0)
@@ -50,6 +50,6 @@ def clean_point_text(text: Column) -> Column:
     double printed back, so no digits are gained or lost.
     """
     rewritten = F.regexp_replace(text, POINT_PATTERN, _MATCHED + "$1 $2")
-    numbers = F.substring(rewritten, 2, 1 << 20)
+    numbers = F.substr(rewritten, F.lit(2))
     lon, lat = point_lon_lat(text)
     return F.when(lon.isNotNull(), F.concat(F.lit("POINT ("), numbers, F.lit(")")))

@@ -29,7 +29,7 @@ def parse_trip_datetime(text: Column) -> Column:
     """
     rewritten = F.regexp_replace(text, DATETIME_PATTERN, _MATCHED + "$1 $2|$3|$4")
     valid = rewritten != text
-    body = F.substring(rewritten, 2, 1 << 10)
+    body = F.substr(rewritten, F.lit(2))
 
     def part(pos: int, length: int) -> Column:
         return F.substring(body, pos, length).try_cast("int")

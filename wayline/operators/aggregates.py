@@ -31,10 +31,14 @@ def group_similar_trips(trips: DataFrame) -> DataFrame:
     NULL keys form their own groups; ``trip_count`` counts every trip of the
     group and ``datasources`` lists its distinct datasources.
     """
-    return (
-        _group_keys(trips)
-        .groupBy(*GROUP_KEYS)
-        .agg(F.count(F.lit(1)).alias("trip_count"), datasource_list(F.col("datasource")).alias("datasources"))
+    return _count_groups(_group_keys(trips), F.count(F.lit(1)))
+
+
+def _count_groups(keyed: DataFrame, trip_count: Column) -> DataFrame:
+    """Count by group and datasource first, so only the few datasources of a group are collected."""
+    per_source = keyed.groupBy(*GROUP_KEYS, "datasource").agg(trip_count.alias("n"))
+    return per_source.groupBy(*GROUP_KEYS).agg(
+        F.sum("n").alias("trip_count"), datasource_list(F.col("datasource")).alias("datasources")
     )
 
 
@@ -45,10 +49,7 @@ def group_similar_trips_complete(trips: DataFrame) -> DataFrame:
     trips all lack one has count 0 and no datasources.
     """
     keyed = _group_keys(trips).dropna(subset=[k for k in GROUP_KEYS if k != "time_of_day"])
-    return keyed.groupBy(*GROUP_KEYS).agg(
-        F.count("datasource").alias("trip_count"),
-        datasource_list(F.col("datasource")).alias("datasources"),
-    )
+    return _count_groups(keyed, F.count("datasource"))
 
 
 def repeated_trip_groups(groups: DataFrame, min_count: int = 2) -> DataFrame:
@@ -116,6 +117,46 @@ def trip_distribution_report(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_distribution_lines(trips: DataFrame) -> DataFrame:
+    """The five distributions as printed: hours in sequence, every other one largest first.
+
+    Ties go to the lower value. Only the counts are ordered, never trips.
+    """
+    sections = [("region", "REGION"), ("datasource", "DATASOURCE"), ("hour", "HOUR OF THE DAY"),
+                ("weekday", "DAY OF THE WEEK"), ("month", "MONTH")]
+    titles = F.create_map(*[F.lit(x) for i, (name, title) in enumerate(sections, 1)
+                            for x in (name, f"{i}TOTAL TRIPS PER {title}")])
+    hour = F.when(F.col("dimension") == "hour", F.col("value").cast("int"))
+    order = Window.partitionBy("dimension").orderBy(hour, F.col("trip_count").desc(), "value")
+    lines = trip_distribution_report(trips).withColumn("position", F.row_number().over(order).cast("int"))
+    title = titles[F.col("dimension")]
+    return lines.select(
+        F.substring(title, 1, 1).cast("int").alias("section"), F.substr(title, F.lit(2)).alias("title"),
+        "position", "value", "trip_count",
+    ).orderBy("section", "position")
+
+
+def trip_cube(trips: DataFrame) -> DataFrame:
+    """Trips, origin cells and active days for every choice of dimensions to total over.
+
+    The dimensions are region, datasource, month and time of day. Trips are first
+    counted by all four, the origin cell and the day, so the sixteen groupings
+    expand those counts and not the trips.
+    """
+    dimensions = ["region", "datasource", "month", "time_of_day"]
+    keyed = _group_keys(trips).withColumn("month", F.to_date(F.date_trunc("month", "datetime")))
+    both = F.col("origin_latitude").isNotNull() & F.col("origin_longitude").isNotNull()
+    origin = F.when(both, F.struct("origin_latitude", "origin_longitude")).alias("origin")
+    counts = keyed.groupBy(*dimensions, origin, "trip_date").agg(F.count(F.lit(1)).alias("n"))
+    gone = [F.when(F.bit_get(F.grouping_id(), F.lit(3 - i)) == 1, F.lit(d)) for i, d in enumerate(dimensions)]
+    return counts.cube(*dimensions).agg(
+        F.concat_ws(",", *gone).alias("totalled"),
+        F.sum("n").alias("trip_count"),
+        F.count_distinct("origin").alias("origin_cells"),
+        F.count_distinct("trip_date").alias("active_days"),
+    ).select("totalled", *dimensions, "trip_count", "origin_cells", "active_days")
+
+
 def region_datasource_matrix(trips: DataFrame) -> DataFrame:
     """Trips per (region, datasource) and the pair's share of the region's trips."""
     pairs = trips.groupBy("region", "datasource").agg(F.count(F.lit(1)).alias("trip_count"))

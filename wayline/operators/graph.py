@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.grid import cell
+from wayline.operators.components import connected_components
 from wayline.session import shared_dir
 
 # Cells are packed into one long that orders like (latitude, longitude):
@@ -51,48 +52,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_cell_zones(trips: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Each cell with its zone: the smallest (lat, lon) cell it is linked to by a chain of trips.
-
-    Min-label propagation with pointer jumping: each round a cell takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Rounds grow with the logarithm of the zone diameter in practice.
-    """
-    pairs = cell_flow_edges(trips).select("src", "dst")
-    edges = (
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    edges = _checkpoint(edges)
-    nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
-    labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
-
-    for round_no in range(1, max_rounds + 1):
-        offered = edges.join(labels, edges.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = hooked.join(parent, hooked.label == parent.p_node, "left").select(
-            "node", F.least("label", F.coalesce("p_label", "label")).alias("label")
-        )
-        # Each round reads the labels twice, so cut lineage every round.
-        jumped = _checkpoint(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(
+def connected_cell_zones(trips: DataFrame) -> DataFrame:
+    """Each cell with its zone: the smallest (lat, lon) cell it is linked to by a chain of trips."""
+    zones = connected_components(cell_flow_edges(trips).select("src", "dst"))
+    return zones.select(
         _cell_lat(F.col("node")).alias("cell_lat"),
         _cell_lon(F.col("node")).alias("cell_lon"),
-        _cell_lat(F.col("label")).alias("zone_lat"),
-        _cell_lon(F.col("label")).alias("zone_lon"),
+        _cell_lat(F.col("component")).alias("zone_lat"),
+        _cell_lon(F.col("component")).alias("zone_lon"),
     )
 
 
@@ -100,7 +67,6 @@ def cell_flow_rank(
     trips: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 400,
     rounds_per_check: int = 20,
 ) -> DataFrame:
     """PageRank of every cell over the weighted trip flow graph.
@@ -116,7 +82,8 @@ def cell_flow_rank(
     one aggregate by target cell. The link table carries one extra row per
     cell pointing at itself (``keep``) so every cell survives each round. After
     each block the values are checkpointed and the L1 change of the last round
-    is compared with ``tolerance``.
+    is compared with ``tolerance``; as every round shrinks the change by
+    ``damping`` at least, the rounds end by themselves.
     """
     edges = cell_flow_edges(trips)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
@@ -141,9 +108,8 @@ def cell_flow_rank(
         )
     values = values.withColumn("x", F.lit(1.0 / n))
     base = (1.0 - damping) / n
-    rounds = 0
-    while rounds < max_rounds:
-        for _ in range(min(rounds_per_check, max_rounds - rounds)):
+    while True:
+        for _ in range(rounds_per_check):
             values = (
                 values.join(links, values.node == links.src)
                 .groupBy("dst")
@@ -157,7 +123,6 @@ def cell_flow_rank(
                     (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("x"),
                 )
             )
-            rounds += 1
         values = _checkpoint(values)
         delta = values.agg(F.sum(F.abs(F.col("x") - F.col("old_x")))).first()[0]
         values = values.select("node", "x")

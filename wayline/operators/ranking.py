@@ -57,9 +57,19 @@ def trips_in_top_regions(trips: DataFrame, k: int = 2) -> DataFrame:
 
 
 def latest_datasource_top_regions(trips: DataFrame, k: int = 2) -> DataFrame:
-    """For each of the k busiest named regions, the datasource and time of its newest trip."""
-    return latest_per_region(trips_in_top_regions(trips, k)).orderBy(
-        F.col("datetime").desc_nulls_last(), F.col("region")
+    """For each of the k busiest named regions, the datasource and time of its newest trip.
+
+    One aggregate counts the trips of every region and finds its newest.
+    """
+    regions = trips.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(newest_first_key(F.col("datetime"), F.col("datasource"))).alias("best"),
+    )
+    top = regions.orderBy(F.col("n").desc(), F.col("region").asc_nulls_last()).limit(k)
+    return (
+        top.where(F.col("region").isNotNull())
+        .select("region", "best.datasource", "best.datetime")
+        .orderBy(F.col("datetime").desc_nulls_last(), F.col("region"))
     )
 
 

@@ -15,10 +15,13 @@ from pyspark.sql import types as T
 
 from wayline.operators import aggregates, ranking, weekly
 from wayline.operators.cleaning import clean_trip_lines
+from wayline.operators.cleaning import quarantine_bad_lines as rejected_lines
 from wayline.operators.landing import file_landings
 from wayline.plans.reports import NORTHERN_BOX
+from wayline.plans.saved_sql import print_rows
 from wayline.schema import TRIP_COLUMNS, TRIP_SCHEMA, BoundingBox
 from wayline.session import job_dir
+from wayline.sources.landing_csv import read_landed_csv
 from wayline.sources.store import (
     merge_into_days,
     read_fact_table,
@@ -67,6 +70,33 @@ def ingest_trip_files(spark: SparkSession, data_dir: str, table_path: str | None
     return read_fact_table(spark, path)
 
 
+def load_csv_folder(spark: SparkSession, landing_root: str, table_path: str) -> DataFrame:
+    """Load a folder of landed CSV files into the fact table, replacing it.
+
+    All files are read once before anything is replaced, so a file with other
+    columns fails the job and leaves the stored table as it was.
+    """
+    lines = read_landed_csv(spark, landing_root)
+    staged = job_dir(spark, "landed_csv")
+    lines.write.parquet(staged)
+    ingest_lines(spark.read.parquet(staged), table_path)
+    return read_fact_table(spark, table_path)
+
+
+def dashboard_trip_cube(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Store the totals a dashboard slices trips by, replacing any earlier copy."""
+    path = table_path or job_dir(spark, "trip_cube")
+    aggregates.trip_cube(clean_trip_lines(read_trip_lines(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the lines that cleaning rejects to a table of their own and read it back."""
+    path = table_path or job_dir(spark, "quarantine")
+    rejected_lines(read_trip_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_grouped_trips_table(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
@@ -78,7 +108,7 @@ def build_grouped_trips_table(
 
 
 def _write_report(report: DataFrame, path: str) -> None:
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.write.mode("overwrite").parquet(path)
 
 
 def full_trip_etl(
@@ -111,7 +141,7 @@ def full_trip_etl(
     for name, report in reports.items():
         _write_report(report, f"{work}/reports/{name}")
         print(f"report {name}:")
-        spark.read.parquet(f"{work}/reports/{name}").show(10, truncate=False)
+        print_rows(spark.read.parquet(f"{work}/reports/{name}"))
     return read_summary_table(spark, summary_path)
 
 

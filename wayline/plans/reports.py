@@ -14,7 +14,6 @@ from wayline.operators import aggregates, approx, areas, classify, clustering, g
 from wayline.operators import ranking, weekly
 from wayline.operators.cleaning import clean_coordinates as _clean_coordinates
 from wayline.operators.cleaning import clean_trip_lines
-from wayline.operators.cleaning import quarantine_bad_lines as _quarantine
 from wayline.operators.features import trip_features as _trip_features
 from wayline.operators.filters import bbox_destination as _bbox_destination
 from wayline.operators.filters import bbox_either as _bbox_either
@@ -48,10 +47,6 @@ def clean_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_coordinates(read_trip_lines(spark, data_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _quarantine(read_trip_lines(spark, data_dir))
-
-
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trip_features(clean_trips(spark, data_dir))
 

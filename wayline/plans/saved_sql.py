@@ -1,8 +1,9 @@
 """Saved SQL reports and the two console report runs.
 
 Saved reports are Spark SQL files in ``wayline/plans/sql`` with ``:name``
-parameter markers. They run over the temporary views ``trips`` (clean trips)
-and ``grouped_trips`` (the similar-trip summary, when present). A text
+parameter markers. They run over the temporary views ``trips`` (clean trips),
+``origin_cell_weeks`` (trips per week and origin cell) and ``grouped_trips``
+(the similar-trip summary, when present). A text
 parameter binds as text and any other value as a double.
 """
 
@@ -13,13 +14,15 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.times import week_start
 from wayline.operators import aggregates
+from wayline.operators.features import with_origin_cell
 from wayline.operators.filters import box_predicate
 from wayline.operators.weekly import count_per_week
 from wayline.plans.reports import ALPINE_BOX, NORTHERN_BOX, clean_trips
 from wayline.schema import GROUP_KEYS, BoundingBox
 from wayline.session import job_dir, shared_dir
-from wayline.sources.store import read_summary_table, write_summary_table
+from wayline.sources.store import read_fact_table, read_summary_table, write_fact_table, write_summary_table
 
 # The four reports the saved-query run prints, with the values they are run for.
 SAVED_REPORT_RUN = [
@@ -40,10 +43,22 @@ def bind_parameters(params: dict) -> dict:
 
 def register_trip_views(spark: SparkSession, trips: DataFrame, grouped: DataFrame | None = None) -> None:
     trips.createOrReplaceTempView("trips")
+    cells = with_origin_cell(trips).groupBy(
+        week_start(F.col("datetime")).alias("week"),
+        F.col("origin_latitude").alias("latitude"), F.col("origin_longitude").alias("longitude"),
+    )
+    cells.agg(F.count(F.lit(1)).alias("trip_count")).createOrReplaceTempView("origin_cell_weeks")
     if grouped is not None:
         grouped.createOrReplaceTempView("grouped_trips")
 
 
+def print_rows(rows: DataFrame) -> None:
+    """Print every row as tab-separated text, holding one partition at a time."""
+    print("\t".join(rows.columns))
+    for row in rows.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def run_saved_query(spark: SparkSession, name: str, params: dict | None = None) -> DataFrame:
     """Run one saved report over the registered views with named parameters."""
     return spark.sql(saved_query_text(name), args=bind_parameters(params or {}))
@@ -61,19 +76,22 @@ def run_saved_report_query(
 
 
 def sql_report_run(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
-    """Rebuild the summary table, run the four saved reports and print each.
+    """Rebuild the summary table, run the four saved reports and print each in full.
 
+    The landed lines are cleaned once, into a fact table that everything else reads.
     Returns every printed row as (report, row) with the row as JSON text.
     """
     path = summary_path or job_dir(spark, "grouped_trips")
-    trips = clean_trips(spark, data_dir)
+    fact_path = job_dir(spark, "report_trips")
+    write_fact_table(clean_trips(spark, data_dir), fact_path)
+    trips = read_fact_table(spark, fact_path)
     write_summary_table(aggregates.group_similar_trips(trips), path)
     register_trip_views(spark, trips, read_summary_table(spark, path))
     outputs = []
     for name, params in SAVED_REPORT_RUN:
         result = run_saved_query(spark, name, params)
         print(f"report {name}:")
-        result.show(5, truncate=False)
+        print_rows(result)
         outputs.append(
             result.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row"))
         )
@@ -88,7 +106,6 @@ def python_report_run(
     data_dir: str,
     box: dict | BoundingBox = ALPINE_BOX,
     regions: tuple[str, ...] = ("Velmora", "Brastov", "Ardeno"),
-    show_rows: int = 20,
     report_dir: str | None = None,
 ) -> DataFrame:
     """Print the repeated similar-trip groups, then weekly averages per scenario.
@@ -100,14 +117,11 @@ def python_report_run(
     box = box if isinstance(box, BoundingBox) else BoundingBox(**box)
     trips = clean_trips(spark, data_dir)
     repeated = aggregates.repeated_trip_groups(aggregates.group_similar_trips(trips), 2)
-    # Every repeated group is kept as a report table; the console shows the largest.
     path = f"{report_dir or job_dir(spark, 'python_report')}/repeated_trip_groups"
     repeated.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     print(f"similar trips reported more than once: {stored.count()} groups, all stored in {path}")
-    stored.orderBy(F.col("trip_count").desc(), *[F.col(k).asc_nulls_last() for k in GROUP_KEYS]).show(
-        show_rows, truncate=False
-    )
+    print_rows(stored.orderBy(F.col("trip_count").desc(), *[F.col(k).asc_nulls_last() for k in GROUP_KEYS]))
 
     tags = [F.when(F.coalesce(box_predicate(box, "origin"), F.lit(False)), F.lit("box_origin"))]
     tags += [F.when(F.col("region") == F.lit(r), F.lit(f"region:{r}")) for r in regions]
@@ -129,3 +143,17 @@ def python_report_run(
     print("weekly averages:")
     result.show(truncate=False)
     return result
+
+
+def distribution_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the five trip distributions under their titles, every line in order, and return the lines."""
+    path = job_dir(spark, "distribution_report")
+    aggregates.trip_distribution_lines(clean_trips(spark, data_dir)).write.parquet(path)
+    lines = spark.read.parquet(path).orderBy("section", "position")
+    title = None
+    for line in lines.toLocalIterator():
+        if line["title"] != title:
+            title = line["title"]
+            print(title)
+        print(f"{line['value']}\t{line['trip_count']}")
+    return lines

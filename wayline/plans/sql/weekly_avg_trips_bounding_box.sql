@@ -1,12 +1,4 @@
--- Mean trips per occupied (week, origin cell) for origin cells inside a box, to one decimal.
-SELECT ROUND(AVG(weekly_trips), 1) AS weekly_avg_trips
-FROM (
-    SELECT trunc(to_date(datetime), 'week') AS week,
-           ROUND(origin_lat, 1) AS origin_latitude,
-           ROUND(origin_lon, 1) AS origin_longitude,
-           COUNT(*) AS weekly_trips
-    FROM trips
-    WHERE ROUND(origin_lat, 1) BETWEEN :min_lat AND :max_lat
-      AND ROUND(origin_lon, 1) BETWEEN :min_lon AND :max_lon
-    GROUP BY 1, 2, 3
-)
+-- Average of the weekly counts of all origin cells inside a box.
+SELECT round(avg(trip_count), 1) AS weekly_avg_trips
+FROM origin_cell_weeks
+WHERE latitude BETWEEN :min_lat AND :max_lat AND longitude BETWEEN :min_lon AND :max_lon

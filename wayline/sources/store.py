@@ -33,7 +33,10 @@ def write_fact_table(trips: DataFrame, path: str, mode: str = "overwrite") -> No
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
-    _fact_layout(trips).write.mode(mode).partitionBy("trip_date").parquet(path)
+    _refuse_stream_table(trips.sparkSession, path)
+    # Replacing means the whole table, also where the session overwrites by partition.
+    writer = _fact_layout(trips).write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy("trip_date").parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
@@ -63,6 +66,12 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _refuse_stream_table(spark: SparkSession, path: str) -> None:
+    """A table written by a stream lists its files in a log; rows added in another way would stay unseen."""
+    if _table_exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream; use another path for batch writes")
+
+
 def touched_days(rows: DataFrame) -> tuple[list[_dt.date], bool]:
     """The distinct trip days of ``rows`` and whether a NULL day occurs."""
     days = [r[0] for r in rows.select("trip_date").distinct().collect()]
@@ -102,6 +111,7 @@ def merge_into_days(
     reading just the touched days finds every row to replace. Replaying the
     same rows again leaves the table unchanged.
     """
+    _refuse_stream_table(spark, path)
     columns = schema.fieldNames()
     incoming = new_rows.select(*columns).dropDuplicates(list(key))
     if not _table_exists(spark, path):
