@@ -191,4 +191,11 @@ def test_votes_of_unreliable_rules_count_less():
     model = quality.fit_votes([(list(v), n) for v, n in votes.items()])
     assert model.prior == pytest.approx(0.7, abs=0.05)
     assert model.log_odds([1, 1, 1, -1]) > 0 > model.log_odds([-1, -1, -1, 1])
-    assert abs(model.good[3][1] - model.bad[3][1]) < 0.1
+    assert model.weights[3][1] < 0.2 < 1 < model.weights[0][1]
+
+
+def test_votes_reject_symbol_junk_and_keep_prose(spark):
+    rows = [(i, prose(300 + i, 120), "s") for i in range(60)]
+    rows += [(100 + i, prose(400 + i, 120).replace(" ", "*** $$ "), "s") for i in range(6)]
+    found = quality.score_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.kept == (r.doc_id < 100) for r in found)

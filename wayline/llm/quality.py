@@ -2,8 +2,8 @@
 
 Eight rules look at a text and vote good (1), bad (-1) or abstain (0). No rule
 is trusted as it stands: expectation-maximisation over the votes of all
-documents estimates how often each rule votes and how often it is right on good
-and on bad documents, and a document is judged by the posterior probability
+documents estimates how often each rule is right on good and on bad documents,
+and a document is judged by the posterior probability
 that it is good. Votes are counted by pattern first, so the estimate sees every
 document and still works on at most 3^8 rows.
 """
@@ -85,39 +85,39 @@ def rule_votes() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Prior of a good document, and P(vote | good or bad) for each rule and vote."""
+    """Prior of a good document, and for each rule what a bad or good vote adds to the log-odds of one."""
 
     prior: float
-    good: list[dict[int, float]]
-    bad: list[dict[int, float]]
+    weights: list[dict[int, float]]
 
     def log_odds(self, votes: list[int]) -> float:
-        return math.log(self.prior / (1 - self.prior)) + sum(
-            math.log(g[v] / b[v]) for g, b, v in zip(self.good, self.bad, votes, strict=True)
-        )
+        return math.log(self.prior / (1 - self.prior)) + sum(w.get(v, 0.0) for w, v in zip(self.weights, votes, strict=True))
 
 
 def fit_votes(patterns: list[tuple[list[int], int]], tolerance: float = 1e-7) -> VoteModel:
     """Expectation-maximisation over vote patterns and how many documents cast each.
 
-    It starts from the majority of the votes, smooths every count by one, and
-    stops when the prior moves by less than ``tolerance``.
+    An abstention says nothing about a document. A rule's bad vote never counts
+    in favour of one, nor its good vote against it; a useless rule ends near
+    zero. Documents start the less trusted the larger their share of bad votes.
+    Counts are smoothed by one; it ends when the prior moves by less than ``tolerance``.
     """
     n_rules = len(patterns[0][0]) if patterns else 0
     total = sum(n for _, n in patterns)
-    belief = [0.5 + 0.45 * (sum(v) > 0) - 0.45 * (sum(v) < 0) for v, _ in patterns]
+    belief = [0.95 - 0.9 * math.sqrt(v.count(-1) / max(1, len(v) - v.count(0))) for v, _ in patterns]
     prior = -1.0
     while True:
-        mass = sum(q * n for q, (_, n) in zip(belief, patterns, strict=True))
-        before, prior = prior, (mass + 1) / (total + 2)
-        rates = []
-        for side in (belief, [1 - q for q in belief]):
-            held = sum(q * n for q, (_, n) in zip(side, patterns, strict=True))
-            rates.append([
-                {v: (sum(q * n for q, (x, n) in zip(side, patterns, strict=True) if x[r] == v) + 1) / (held + 3) for v in (-1, 0, 1)}
-                for r in range(n_rules)
-            ])
-        model = VoteModel(prior, *rates)
+        before, prior = prior, (sum(q * n for q, (_, n) in zip(belief, patterns, strict=True)) + 1) / (total + 2)
+        weights = []
+        for r in range(n_rules):
+            good, bad = {-1: 1.0, 1: 1.0}, {-1: 1.0, 1: 1.0}
+            for q, (votes, n) in zip(belief, patterns, strict=True):
+                if votes[r]:
+                    good[votes[r]] += q * n
+                    bad[votes[r]] += (1 - q) * n
+            odds = {v: math.log(good[v] / sum(good.values())) - math.log(bad[v] / sum(bad.values())) for v in good}
+            weights.append({-1: min(0.0, odds[-1]), 1: max(0.0, odds[1])})
+        model = VoteModel(prior, weights)
         if abs(prior - before) < tolerance:
             return model
         belief = [1 / (1 + math.exp(-max(-500.0, min(500.0, model.log_odds(v))))) for v, _ in patterns]
@@ -137,9 +137,9 @@ def score_quality(docs: DataFrame, text_column: str = "text", keep_above: float
     patterns = [(list(r["_votes"]), r["count"]) for r in measured.groupBy("_votes").count().collect()]
     model = fit_votes(patterns)
     odds = F.lit(math.log(model.prior / (1 - model.prior)))
-    for r, (good, bad) in enumerate(zip(model.good, model.bad, strict=True)):
-        vote, weight = F.col("_votes")[r], {v: math.log(good[v] / bad[v]) for v in good}
-        odds = odds + F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(weight[0])
+    for r, weight in enumerate(model.weights):
+        vote = F.col("_votes")[r]
+        odds = odds + F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(0.0)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         measured.withColumn("base_failed", failed)
