@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.cleaning import distinct_lines
 
 HOUR_MICROS = 3_600_000_000.0
 
