@@ -11,17 +11,17 @@ import duckdb
 import pytest
 
 from tests.helpers import normalized
-from wayline.plans import etl, reports, saved_sql
+from wayline.plans import curation, etl, reports, saved_sql
 from wayline.plans.duckdb_sql import duckdb_statements
 
 SQL = duckdb_statements()
-JOBS = {name: getattr(reports, name, None) or getattr(etl, name, None) or getattr(saved_sql, name, None)
+JOBS = {name: next((getattr(m, name) for m in (reports, etl, saved_sql, curation) if hasattr(m, name)), None)
         for name in SQL}
 
 
 def duck_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    for table in ("trip_lines", "landed_files", "region_areas"):
+    for table in ("trip_lines", "landed_files", "region_areas", "file_arrivals", "arrival_lines"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     result = con.sql(sql)
     return list(result.columns), result.fetchall()

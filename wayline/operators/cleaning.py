@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.points import clean_point_text, point_lon_lat
 from wayline.functions.times import parse_trip_datetime
+from wayline.schema import CSV_FIELDS
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -20,6 +21,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY)
 
 
+def distinct_trips(lines: DataFrame) -> DataFrame:
+    """One raw line per trip: lines of a file with equal texts are copies, and the lowest number stands for them."""
+    return lines.groupBy("file_name", *CSV_FIELDS).agg(F.min("line_no").alias("line_no"))
+
+
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse points and times of raw lines without de-duplicating them.
 
@@ -114,6 +120,17 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     return _quarantine_rows(per_line)
 
 
+def faults_per_file(lines: DataFrame) -> DataFrame:
+    """Each file's distinct lines and those with a point or time text that cleaning rejects."""
+    per_line = lines.groupBy("file_name", "line_no").agg(
+        *_rejections(F.first("origin_coord"), F.first("destination_coord"), F.first("datetime"))
+    )
+    faulty = F.col("bad_origin") | F.col("bad_destination") | F.col("bad_datetime")
+    return per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(faulty).alias("faulty_lines")
+    )
+
+
 def quarantine_distinct_lines(distinct: DataFrame) -> DataFrame:
     """The quarantine rows of lines that are already one per (file_name, line_no)."""
     flagged = distinct.select(

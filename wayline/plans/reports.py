@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.operators import aggregates, approx, areas, classify, clustering, graph, landing
-from wayline.operators import ranking, weekly
+from wayline.operators import aggregates, approx, areas, classify, clustering, graph, landing, pools
+from wayline.operators import ranking, restated, weekly
 from wayline.operators.cleaning import clean_coordinates as _clean_coordinates
 from wayline.operators.cleaning import clean_trip_lines
 from wayline.operators.features import trip_features as _trip_features
@@ -21,7 +21,13 @@ from wayline.operators.filters import bbox_origin as _bbox_origin
 from wayline.operators.filters import filter_datasource as _filter_datasource
 from wayline.operators.filters import filter_region as _filter_region
 from wayline.schema import BoundingBox
-from wayline.sources.tables import read_landed_files, read_region_areas, read_trip_lines
+from wayline.sources.tables import (
+    read_arrival_lines,
+    read_file_arrivals,
+    read_landed_files,
+    read_region_areas,
+    read_trip_lines,
+)
 
 # The box the saved SQL reports fix: latitude 40 to 50, longitude 7 to 11.
 NORTHERN_BOX = {"min_lat": 40.0, "max_lat": 50.0, "min_lon": 7.0, "max_lon": 11.0}
@@ -292,6 +298,14 @@ def sampled_weekly_avg_by_region(spark: SparkSession, data_dir: str, rate: float
     return approx.sampled_weekly_avg_by_region(sampled, rate)
 
 
+def restated_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restated.restated_file_changes(read_file_arrivals(spark, data_dir), read_arrival_lines(spark, data_dir))
+
+
+def shared_ride_pools(spark: SparkSession, data_dir: str, minutes: float = 15) -> DataFrame:
+    return pools.shared_ride_pools(read_trip_lines(spark, data_dir), minutes)
+
+
 # -- graph, clustering, learning -----------------------------------------------------
 
 def connected_cell_zones(spark: SparkSession, data_dir: str) -> DataFrame:

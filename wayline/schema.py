@@ -43,6 +43,22 @@ REGION_AREA_SCHEMA = T.StructType(
     ]
 )
 
+# The log of a folder whose files may come again with other content, and the lines of every copy.
+FILE_ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("arrived_at", T.TimestampNTZType(), True),
+        T.StructField("byte_size", T.LongType(), True),
+        T.StructField("checksum", T.StringType(), True),
+    ]
+)
+
+ARRIVAL_LINE_SCHEMA = T.StructType(
+    [T.StructField("arrival_id", T.LongType(), True), T.StructField("trip_no", T.LongType(), True)]
+    + RAW_CSV_SCHEMA.fields
+)
+
 # The clean trip fact table; trip_date is its partition column.
 TRIP_SCHEMA = T.StructType(
     [
@@ -60,6 +76,21 @@ TRIP_SCHEMA = T.StructType(
 )
 TRIP_COLUMNS = TRIP_SCHEMA.fieldNames()
 
+# Corrected trips: the fact table's columns and whether the provider had written latitude first.
+CURATED_TRIP_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("axes_swapped", T.BooleanType(), True)])
+
+# Every version of every restated trip, with the time it held.
+TRIP_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("trip_no", T.LongType(), True),
+        T.StructField("first_arrival_id", T.LongType(), True),
+        T.StructField("valid_from", T.TimestampNTZType(), True),
+        T.StructField("valid_to", T.TimestampNTZType(), True),
+    ]
+    + TRIP_SCHEMA.fields[:8]
+)
+
 GROUP_KEYS = [
     "region",
     "time_of_day",

@@ -126,3 +126,26 @@ def merge_into_days(
     shared_dir(spark)
     merged = kept.unionByName(incoming).checkpoint(eager=True)
     overwrite_days(merged, path)
+
+
+def remove_from_days(spark: SparkSession, path: str, gone: DataFrame, key: list[str]) -> None:
+    """Remove the stored trips whose ``key`` is in ``gone``, rewriting only the days that hold any.
+
+    A day left without trips keeps an empty file.
+    """
+    _refuse_stream_table(spark, path)
+    stored = read_fact_table(spark, path)
+    days, has_null = touched_days(stored.join(gone, key, "left_semi"))
+    if not days and not has_null:
+        return
+    # Cut lineage to the stored files before they are overwritten.
+    shared_dir(spark)
+    kept = stored.where(_day_filter(days, has_null)).join(gone, key, "left_anti").checkpoint(eager=True)
+    left, null_left = touched_days(kept)
+    overwrite_days(kept, path)
+    emptied = [str(day) for day in days if day not in set(left)]
+    if has_null and not null_left:
+        emptied.append("__HIVE_DEFAULT_PARTITION__")
+    nothing = kept.drop("trip_date").limit(0)
+    for day in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/trip_date={day}")

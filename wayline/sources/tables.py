@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.schema import LANDED_FILE_SCHEMA, REGION_AREA_SCHEMA, TRIP_LINE_SCHEMA
+from wayline.schema import (
+    ARRIVAL_LINE_SCHEMA,
+    FILE_ARRIVAL_SCHEMA,
+    LANDED_FILE_SCHEMA,
+    REGION_AREA_SCHEMA,
+    TRIP_LINE_SCHEMA,
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,3 +30,13 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_region_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named bounding boxes, some of them tied to a region."""
     return spark.read.schema(REGION_AREA_SCHEMA).parquet(table_path(data_dir, "region_areas"))
+
+
+def read_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of restated files: one row per copy that arrived."""
+    return spark.read.schema(FILE_ARRIVAL_SCHEMA).parquet(table_path(data_dir, "file_arrivals"))
+
+
+def read_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of every restated copy."""
+    return spark.read.schema(ARRIVAL_LINE_SCHEMA).parquet(table_path(data_dir, "arrival_lines"))
