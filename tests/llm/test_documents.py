@@ -177,6 +177,7 @@ def test_quality_measures_match_brute_force(spark, odd_rows):
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         r = found[doc_id]
         assert (r.n_words, r.word_chars, r.n_symbols) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)))
+        assert r.n_spelled == sum(any(c.isalpha() for c in w) for w in words)
         assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(covered))
         assert r.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words)) and not (r.base_failed and r.kept)
     assert quality.score_quality(spark.createDataFrame([], DOCS)).count() == 0
@@ -197,5 +198,7 @@ def test_votes_of_unreliable_rules_count_less():
 def test_votes_reject_symbol_junk_and_keep_prose(spark):
     rows = [(i, prose(300 + i, 120), "s") for i in range(60)]
     rows += [(100 + i, prose(400 + i, 120).replace(" ", "*** $$ "), "s") for i in range(6)]
+    rows += [(200 + i, prose(500 + i, 120).replace(" ", " | "), "s") for i in range(6)]
+    rows += [(i, f"One line twice.\n{prose(600 + i, 90)}\nOne line twice.", "s") for i in (80, 81)]
     found = quality.score_quality(spark.createDataFrame(rows, DOCS)).collect()
     assert all(r.kept == (r.doc_id < 100) for r in found)

@@ -1,11 +1,11 @@
 """Document quality by weak supervision, in DataFrame expressions only.
 
-Eight rules look at a text and vote good (1), bad (-1) or abstain (0). No rule
+Nine rules look at a text and vote good (1), bad (-1) or abstain (0). No rule
 is trusted as it stands: expectation-maximisation over the votes of all
 documents estimates how often each rule is right on good and on bad documents,
 and a document is judged by the posterior probability
 that it is good. Votes are counted by pattern first, so the estimate sees every
-document and still works on at most 3^8 rows.
+document and still works on at most 3^9 rows.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     n_words, word_chars (code points in words), n_symbols (``#*$%&|<>``),
     n_dup_lines (lines with a word that equal an earlier one) and
     n_repeat_words (words covered by 8-word windows that occur twice or more in
-    the text), n_letters, n_caps, n_stops (sentence marks) and n_lines. A NULL
-    text counts as empty.
+    the text), n_spelled (words with a letter), n_letters, n_caps, n_stops
+    (sentence marks) and n_lines. A NULL text counts as empty.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -39,6 +39,7 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         df.withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length(F.regexp_replace("_squeezed", " ", "")).cast("long"))
         .withColumn("n_symbols", F.length(F.regexp_replace("_squeezed", r"[^#*$%&|<>]+", "")).cast("long"))
+        .withColumn("n_spelled", F.regexp_count("_squeezed", F.lit(r"\p{L}[^ ]*+")).cast("long"))
         .withColumn("n_letters", F.length(F.regexp_replace("_squeezed", r"[^\p{L}]+", "")).cast("long"))
         .withColumn("n_caps", F.length(F.regexp_replace("_squeezed", r"[^\p{Lu}]+", "")).cast("long"))
         .withColumn("n_stops", F.length(F.regexp_replace("_squeezed", r"[^.!?]+", "")).cast("long"))
@@ -75,9 +76,10 @@ def rule_votes() -> dict[str, Column]:
         "length": _vote(words >= 50, words < 20),
         "word_length": _vote(enough & share("word_chars", "n_words").between(3, 10), ~share("word_chars", "n_words").between(2, 14)),
         "symbols": _vote(enough & (share("n_symbols", "n_words") < 0.02), share("n_symbols", "n_words") > 0.1),
-        "repeated_lines": _vote(share("n_dup_lines", "n_lines").between(0, 0) & (F.col("n_lines") >= 4), share("n_dup_lines", "n_lines") > 0.3),
+        "repeated_lines": _vote(share("n_dup_lines", "n_lines").between(0, 0) & (F.col("n_lines") >= 4), (F.col("n_dup_lines") >= 2) & (share("n_dup_lines", "n_lines") > 0.3)),
         "repeated_words": _vote((words >= 50) & (share("n_repeat_words", "n_words") < 0.05), share("n_repeat_words", "n_words") > 0.2),
         "letters": _vote(enough & (share("n_letters", "word_chars") > 0.85), share("n_letters", "word_chars") < 0.7),
+        "spelled_words": _vote(enough & (share("n_spelled", "n_words") > 0.9), enough & (share("n_spelled", "n_words") < 0.8)),
         "capitals": _vote((letters >= 100) & (share("n_caps", "n_letters") < 0.15), (letters > 0) & (share("n_caps", "n_letters") > 0.4)),
         "sentences": _vote((F.col("n_stops") > 0) & (words / F.greatest(F.col("n_stops"), F.lit(1))).between(3, 40), enough & (words > 80 * F.col("n_stops"))),
     }
