@@ -19,7 +19,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents whose language can't be told: those without a letter."""
     model = language_id.fit_language_model(docs)
     found = docs.withColumn("_found", language_id.language_of(F.col("text"), model)["lang_pred"])
-    return found.where(F.col("_found") != language_id.UNDETERMINED).drop("_found")
+    return found.where(~F.col("_found").eqNullSafe(language_id.UNDETERMINED)).drop("_found")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -51,6 +51,8 @@ def test_odd_texts_have_a_defined_language(spark):
     assert [found[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3
     assert all(0 <= f.score <= 1 for f in found.values()) and found[5].lang_pred in ("en", "de")
     assert language_id.fit_language_model(docs.limit(0)) is None
+    unread = docs.orderBy("doc_id").select(language_id.language_of(F.col("text"), None)["lang_pred"]).collect()
+    assert [r[0] for r in unread] == ["und"] * 3 + [None] * 2
 
 
 def test_toxicity_of_held_out_documents(spark, data_root):

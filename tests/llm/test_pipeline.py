@@ -23,3 +23,8 @@ def test_stages_accept_an_empty_table(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd_dir).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark, odd_dir):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "42", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, odd_dir).collect()] == [1]

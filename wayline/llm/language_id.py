@@ -210,12 +210,13 @@ def fit_language_model(
 def language_of(text: Column, model: ByteLanguageModel | None) -> Column:
     """A struct of ``lang_pred`` and ``score``, its probability.
 
-    Texts that are NULL or hold no letter are undetermined (``und``, score 0),
-    and so is every text where there is no model.
+    Texts that are NULL or hold no letter are undetermined (``und``, score 0).
+    Where there is no model, all others have a NULL language and score 0.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     if model is None:
-        return unknown
+        return F.struct(F.when(~lettered, UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -224,6 +225,5 @@ def language_of(text: Column, model: ByteLanguageModel | None) -> Column:
             best = found.argmax(axis=1)
             yield pd.DataFrame({"lang_pred": [model.languages[b] for b in best], "score": found.max(axis=1).clip(0, 1)})
 
-    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     read = predict(F.when(lettered, text).cast("binary"))
     return F.when(lettered, read).otherwise(unknown)
