@@ -13,7 +13,7 @@ from wayline.plans import etl, reports
 from wayline.schema import TRIP_COLUMNS
 from wayline.sources.landing_csv import read_landed_csv
 from wayline.sources.store import merge_into_days, read_fact_table, write_fact_table
-from wayline.streaming.sinks import MergeByKeySink, complete_snapshots, read_latest_snapshot
+from wayline.streaming.sinks import MergeByKeySink, finished_batches, read_merged_table
 
 
 def _files(root):
@@ -123,16 +123,27 @@ def test_csv_reader(spark, scratch):
 
 def test_merge_sink_replaces_keys_and_replays_idempotently(spark, scratch):
     path = f"{scratch}/keyed"
-    sink = MergeByKeySink(path, ["k"])
-    schema = "k string, v long"
+    sink = MergeByKeySink(path, ["k"], merge_every=2)
+    schema = spark.createDataFrame([], "k string, v long").schema
+
+    def stored():
+        rows = read_merged_table(spark, path, schema, ["k"]).collect()
+        return sorted(((r.k, r.v) for r in rows), key=lambda r: (r[0] is None, r[0] or ""))
+
+    assert stored() == []
     sink(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)
+    assert stored() == [("a", 1), (None, 2)]
     sink(spark.createDataFrame([("a", 5), ("b", 1)], schema), 1)
-    sink(spark.createDataFrame([(None, 7)], schema), 2)
-    sink(spark.createDataFrame([(None, 7)], schema), 2)
-    got = sorted(read_latest_snapshot(spark, path, spark.createDataFrame([], schema).schema).collect(),
-                 key=lambda r: (r.k is None, r.k or ""))
-    assert [(r.k, r.v) for r in got] == [("a", 5), ("b", 1), (None, 7)]
-    assert complete_snapshots(spark, path) == [0, 1, 2]
+    for _ in range(2):
+        sink(spark.createDataFrame([(None, 7)], schema), 2)
+        assert stored() == [("a", 5), ("b", 1), (None, 7)]
+    # A batch writes its changed rows alone.
+    assert spark.read.parquet(f"{path}/changes/{2:012d}").count() == 1
+    for batch in (3, 4, 5):
+        sink(spark.createDataFrame([("b", batch)], schema), batch)
+        assert stored() == [("a", 5), ("b", batch), (None, 7)]
+    assert finished_batches(spark, path, "merged") == [3, 5]
+    assert finished_batches(spark, path, "changes") == [4, 5]
 
 
 def test_saved_queries_bind_text_and_numbers(spark, small_dir):
