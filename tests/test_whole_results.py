@@ -13,7 +13,8 @@ from wayline.operators import aggregates, areas, ranking
 from wayline.operators.cleaning import clean_trip_lines
 from wayline.operators.components import connected_components
 from wayline.plans import etl, saved_sql
-from wayline.sources.store import read_fact_table, write_fact_table
+from wayline.schema import TRIP_LINE_SCHEMA
+from wayline.sources.store import merge_into_days, read_fact_table, write_fact_table
 from wayline.streaming import jobs
 
 
@@ -99,3 +100,18 @@ def test_a_resent_line_counts_once_when_its_trip_starts_after_landing(spark, tmp
         line.write.parquet(f"{tmp_path}/feed/seq={arrival}")
     jobs.start_hourly_region_counts(spark, f"{tmp_path}/feed", f"{tmp_path}/t", f"{tmp_path}/c", max_files_per_trigger=1).awaitTermination()
     assert [r.trip_count for r in jobs.read_hourly_region_counts(spark, f"{tmp_path}/t").collect()] == [1]
+
+
+def test_lines_without_a_time_are_added_without_rewriting_the_others(spark, tmp_path):
+    path = str(tmp_path / "trips")
+    line = lambda number, provider: ("Velmora", "POINT (1 2)", "POINT (3 4)", None, provider, "landing/a/1.csv", number)
+    load = lambda *rows: clean_trip_lines(spark.createDataFrame(list(rows), TRIP_LINE_SCHEMA))
+    files = lambda: {str(f) for f in tmp_path.rglob("*.parquet")}
+    merge_into_days(spark, path, load(line(1, "acme")))
+    first = files()
+    merge_into_days(spark, path, load(line(2, "acme")))
+    assert first < files()
+    merge_into_days(spark, path, load(line(2, "scootly")))
+    assert not first & files()
+    rows = read_fact_table(spark, path).collect()
+    assert sorted((r.line_no, r.datasource) for r in rows) == [(1, "acme"), (2, "scootly")]

@@ -20,7 +20,7 @@ from wayline.operators.landing import file_landings
 from wayline.plans.reports import NORTHERN_BOX
 from wayline.plans.saved_sql import print_rows
 from wayline.schema import TRIP_COLUMNS, TRIP_SCHEMA, BoundingBox
-from wayline.session import job_dir
+from wayline.session import job_dir, remove_job_dir
 from wayline.sources.landing_csv import read_landed_csv
 from wayline.sources.store import (
     merge_into_days,
@@ -80,6 +80,7 @@ def load_csv_folder(spark: SparkSession, landing_root: str, table_path: str) ->
     staged = job_dir(spark, "landed_csv")
     lines.write.parquet(staged)
     ingest_lines(spark.read.parquet(staged), table_path)
+    remove_job_dir(spark, staged)
     return read_fact_table(spark, table_path)
 
 
@@ -173,17 +174,16 @@ def refresh_touched_days(
     return read_fact_table(spark, path)
 
 
-def _landing_batches(spark: SparkSession, data_dir: str, period: str) -> tuple[DataFrame, list]:
+def _landing_batches(spark: SparkSession, data_dir: str, stage_path: str, period: str) -> tuple[DataFrame, list]:
     """Every landing with its file's clean lines, staged by the landing's period.
 
-    The rows are written once to the shared folder, partitioned by batch, so
+    The rows are written once to ``stage_path``, partitioned by batch, so
     replaying the landings batch by batch reads only that batch's partition.
     """
     landings = read_landed_files(spark, data_dir).select(
         "file_name", "landed_at", F.to_date(F.date_trunc(period, "landed_at")).alias("batch")
     )
     trips = clean_trip_lines(read_trip_lines(spark, data_dir))
-    stage_path = job_dir(spark, "landing_batches")
     trips.join(landings, "file_name", "inner").write.partitionBy("batch").parquet(stage_path)
     schema = T.StructType(APPENDED_SCHEMA.fields + [T.StructField("batch", T.DateType(), True)])
     staged = spark.read.schema(schema).parquet(stage_path)
@@ -202,11 +202,13 @@ def append_trip_batch(
     a failed append raises instead of being skipped.
     """
     path = table_path or job_dir(spark, "appended_trips")
-    staged, batches = _landing_batches(spark, data_dir, period)
+    stage_path = job_dir(spark, "landing_batches")
+    staged, batches = _landing_batches(spark, data_dir, stage_path, period)
     columns = APPENDED_SCHEMA.fieldNames()
     for number, batch in enumerate(batches):
         rows = staged.where(F.col("batch") == F.lit(batch)).select(*columns)
         write_fact_table(rows, path, mode="overwrite" if number == 0 else "append")
+    remove_job_dir(spark, stage_path)
     return read_fact_table(spark, path, APPENDED_SCHEMA)
 
 
@@ -220,11 +222,13 @@ def upsert_resent_files(
     merge rewrites only the trip days the batch touches.
     """
     path = table_path or job_dir(spark, "upserted_trips")
-    staged, batches = _landing_batches(spark, data_dir, period)
+    stage_path = job_dir(spark, "landing_batches")
+    staged, batches = _landing_batches(spark, data_dir, stage_path, period)
     columns = UPSERTED_SCHEMA.fieldNames()
     for batch in batches:
         in_batch = staged.where(F.col("batch") == F.lit(batch))
         # A file landing twice in one batch: its later landing wins.
         latest = in_batch.groupBy(*TRIP_COLUMNS).agg(F.max("landed_at").alias("last_landed_at"))
         merge_into_days(spark, path, latest.select(*columns), UPSERTED_SCHEMA)
+    remove_job_dir(spark, stage_path)
     return read_fact_table(spark, path, UPSERTED_SCHEMA)

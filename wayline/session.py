@@ -40,6 +40,12 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/wayline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_job_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``job_dir`` gave to this run, once nothing reads it any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:

@@ -108,8 +108,10 @@ def merge_into_days(
     A stored row whose key appears in ``new_rows`` is replaced, new keys are
     inserted, and only the days the new rows touch are rewritten. Stored rows
     of a key keep their day (a key's content never moves between days), so
-    reading just the touched days finds every row to replace. Replaying the
-    same rows again leaves the table unchanged.
+    reading just the touched days finds every row to replace. Rows without a
+    day share one partition that only grows: new ones are added to it, and it
+    is rewritten only where one of its rows is replaced. Replaying the same rows
+    again leaves the table unchanged.
     """
     _refuse_stream_table(spark, path)
     columns = schema.fieldNames()
@@ -120,7 +122,16 @@ def merge_into_days(
     days, has_null = touched_days(incoming)
     if not days and not has_null:
         return
-    stored = read_fact_table(spark, path, schema).where(_day_filter(days, has_null))
+    table = read_fact_table(spark, path, schema)
+    if has_null:
+        undated = incoming.where("trip_date IS NULL")
+        if table.where("trip_date IS NULL").join(undated.select(*key), list(key), "left_semi").isEmpty():
+            write_fact_table(undated, path, mode="append")
+            incoming, has_null = incoming.where("trip_date IS NOT NULL"), False
+            if not days:
+                return
+            table = read_fact_table(spark, path, schema)
+    stored = table.where(_day_filter(days, has_null))
     kept = stored.join(incoming.select(*key), list(key), "left_anti")
     # Cut lineage to the stored files before they are overwritten.
     shared_dir(spark)
