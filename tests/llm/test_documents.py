@@ -146,12 +146,19 @@ def test_shared_lines_go_from_all_but_the_first_document(spark):
     assert len(found) == len(rows)
     for r in found:
         if r.doc_id in range(1, 8):
-            assert line not in r.text and r.text.endswith("ok") is (r.doc_id >= 4) and r.n_dropped_lines == 1
+            assert r.text == f"Own text {r.doc_id}" + (f"\n{rare}" if r.doc_id < 4 else "") and r.n_dropped_lines == 2
     by_id = {r.doc_id: r.text for r in found}
     assert by_id[0] == rows[0][1] and by_id[50] is None and by_id[51] == "" and by_id[None] == ""
     assert line_dedup.drop_boilerplate_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_shared_lines_go_and_blank_lines_stay(spark):
+    docs = spark.createDataFrame([(i, f"Menu\n\nOwn text {i}\n \n", f"s{i}") for i in range(6)], DOCS)
+    found = {r.doc_id: r for r in line_dedup.drop_boilerplate_lines(docs).collect()}
+    assert found[0].text == "Menu\n\nOwn text 0\n \n"
+    assert all((found[i].text, found[i].n_dropped_lines) == (f"\nOwn text {i}\n \n", 1) for i in range(1, 6))
+
+
 def test_repeated_passages_stay_once(spark, odd_rows):
     passage = " ".join(f"Sentence {n} of the passage says something of its own." for n in range(6))
     rows = [(i, f"{prose(100 + i, 60)} and then {passage} {prose(200 + i, 60)}", "s") for i in range(5)]

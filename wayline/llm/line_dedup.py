@@ -44,18 +44,17 @@ def drop_boilerplate_lines(
     text_column: str = "text",
     site_column: str = "source",
     min_sites: int = 5,
-    min_chars: int = 20,
 ) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` sites share, plus ``n_dropped_lines``.
 
-    Lines are compared without the white space around them; those of fewer than
-    ``min_chars`` characters always stay. Rows without a site count as one site,
+    Lines are compared without the white space around them; however short, they
+    count, only those without a word always stay. Rows without a site count as one site,
     rows without an id never keep a shared line. A NULL text stays NULL, and a
     text that consists of boilerplate becomes empty. Rows that repeat an id
     and a text are treated alike.
     """
     trimmed = lambda x: F.regexp_replace(x, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    digest = lambda x: F.when(F.length(trimmed(x)) >= min_chars, F.xxhash64(trimmed(x)))
+    digest = lambda x: F.when(trimmed(x) != "", F.xxhash64(trimmed(x)))
     text = F.col(text_column)
     hashes = F.array_distinct(F.array_compact(F.transform(F.split(text, "\n"), digest)))
     lines = docs.select(
