@@ -172,6 +172,16 @@ def test_repeated_passages_stay_once(spark, odd_rows):
     assert sentence_spans.drop_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_passages_go_up_to_their_last_sentence(spark):
+    lengths = (16, 13, 2, 2, 5)  # the last three have too few words for a run of their own
+    passage = " ".join(" ".join(f"w{n}x{k}" for k in range(words)) + "." for n, words in enumerate(lengths))
+    after = " And this text goes on. It does so in words of its own."
+    rows = [(0, passage, "s"), (1, passage, "s"), (2, passage + after, "s")]
+    found = {r.doc_id: r for r in sentence_spans.drop_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[i].text for i in range(3)] == [passage, "", after.lstrip()]
+    assert [found[i].n_removed for i in range(3)] == [0, len(lengths), len(lengths)]
+
+
 def test_quality_measures_match_brute_force(spark, odd_rows):
     rows = [*odd_rows, (70, "same line here\n" * 9 + "#tag <b>", "s"), (71, " ".join(WORDS * 4), "s")]
     docs = spark.createDataFrame(rows, DOCS).withColumn("n_words", F.lit("clash"))

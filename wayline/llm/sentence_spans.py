@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents, by runs of consecutive sentences.
 
 From every sentence a run starts that takes in the following ones until it has
-at least ``min_sentences`` sentences and ``min_words`` words. Equal runs meet by
+at least ``min_sentences`` sentences and ``min_words`` words; at every sentence a
+run ends that takes in as many of the preceding ones. Equal runs meet by
 their hash over the whole corpus. The first (by document id, then place) stays;
 every sentence that another one covers is removed. Runs overlap, so a shared
 passage of any length goes as a whole, wherever it stands in a document.
@@ -38,18 +39,20 @@ def sentences(text: str) -> list[str]:
 
 
 def sentence_runs(text: str, min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
-    """(first sentence, sentences, hash) of the shortest run from every sentence that is long enough."""
+    """(first sentence, sentences, hash) of the shortest long-enough runs that start or end at every sentence."""
     words = [s.split() for s in sentences(text)]
-    runs, end, held = [], 0, 0
-    for start, own in enumerate(words):
-        while end < len(words) and (end - start < min_sentences or held < min_words):
-            held += len(words[end])
-            end += 1
+    runs, start, held, fresh = [], 0, 0, 0
+    for end, own in enumerate(words, 1):
+        held += len(own)
+        while end - start > min_sentences and held - len(words[start]) >= min_words:
+            held -= len(words[start])
+            start += 1
         if end - start < min_sentences or held < min_words:
-            break
-        line = " ".join([w for s in words[start:end] for w in s])
-        runs.append((start, end - start, xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)))
-        held -= len(own)
+            continue
+        for at in range(min(fresh, start), start + 1):  # without a fresh start, the run is there for its end
+            line = " ".join([w for s in words[at:end] for w in s])
+            runs.append((at, end - at, xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)))
+        fresh = start + 1
     return runs
 
 
