@@ -179,7 +179,20 @@ def test_repeated_passages_go_up_to_their_last_sentence(spark):
     rows = [(0, passage, "s"), (1, passage, "s"), (2, passage + after, "s")]
     found = {r.doc_id: r for r in sentence_spans.drop_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
     assert [found[i].text for i in range(3)] == [passage, "", after.lstrip()]
-    assert [found[i].n_removed for i in range(3)] == [0, len(lengths), len(lengths)]
+    parts = len(sentence_spans.sentences(passage))
+    assert [found[i].n_removed for i in range(3)] == [0, parts, parts]
+
+
+def test_passages_without_punctuation_go_too(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(0, words("a", 300), "s"), (1, words("a", 300), "s"), (2, f"{words('b', 50)} {words('a', 300)} {words('c', 50)}", "s")]
+    rows += [(3, words("d", 15), "s"), (4, words("d", 15), "s"), (5, "la " * 400, "s"), (6, "la " * 400, "s")]
+    rows += [(7, "\nThis text starts with an empty line. It stands here only once, so all of it stays.", "s")]
+    found = {r.doc_id: r.text for r in sentence_spans.drop_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(found[i] == rows[i][1] for i in (0, 3, 7)) and found[1] == found[4] == found[6] == ""
+    left = found[2].split()
+    assert {*words("b", 50).split(), *words("c", 50).split()} <= set(left) and len(left) < 100 + 40
+    assert 15 <= len(found[5].split()) < 40
 
 
 def test_quality_measures_match_brute_force(spark, odd_rows):

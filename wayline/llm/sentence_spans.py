@@ -11,7 +11,9 @@ passage of any length goes as a whole, wherever it stands in a document.
 from __future__ import annotations
 
 import re
+import zlib
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -19,39 +21,59 @@ from pyspark.sql import functions as F
 
 from wayline.llm.work import stored
 
-# A sentence ends with its marks, closing quotes and white space, or with its line.
-SENTENCE = re.compile(r"""(?:[^.!?\n]++|[.!?]++(?!["')\]]*+(?:\s|$)))*+(?:[.!?]++["')\]]*+\s*|\n\s*|$)""")
+# A sentence ends with its marks, closing quotes and white space, or with its line; white space before a text is part of it.
+SENTENCE = re.compile(r"""\s*+(?:[^.!?\n]++|[.!?]++(?!["')\]]*+(?:\s|$)))*+(?:[.!?]++["')\]]*+\s*|\n\s*|$)""")
 CLAUSE = re.compile(r"(?<=[,;:]\s)(?=\S)")
+WORD = re.compile(r"\s*+\S++\s*+")
 LONG_SENTENCE = 12
+LONG_CLAUSE = 14
+
+
+def pieces(clause: str) -> list[str]:
+    """A clause cut after about every eighth word, and after LONG_CLAUSE words at the latest.
+
+    A word's own hash tells whether a cut follows, so a passage is cut alike
+    wherever it stands, from the first such word on.
+    """
+    found, words, start = [], WORD.findall(clause), 0
+    for end, word in enumerate(words, 1):
+        marked = zlib.crc32(word.strip().encode("utf-8", "surrogatepass")) % 8 == 0
+        if marked or end - start == LONG_CLAUSE or end == len(words):
+            found.append("".join(words[start:end]))
+            start = end
+    return found
 
 
 def sentences(text: str) -> list[str]:
     """The sentences of a text; joined, they are the text again.
 
-    Those of more than LONG_SENTENCE spaces are split into clauses, or else a
+    Those of more than LONG_SENTENCE words are split into clauses, or else a
     passage of two or three long sentences, the outer ones cut short, would
-    leave no whole run.
+    leave no whole run. Clauses of more than LONG_CLAUSE words are cut into
+    pieces, so that texts without punctuation have runs as well.
     """
     found = []
     for s in SENTENCE.findall(text):
-        found += CLAUSE.split(s) if s.count(" ") > LONG_SENTENCE else [s] if s else []
+        for clause in CLAUSE.split(s) if len(s.split()) > LONG_SENTENCE else [s] if s else []:
+            found += pieces(clause) if len(clause.split()) > LONG_CLAUSE else [clause]
     return found
 
 
 def sentence_runs(text: str, min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
     """(first sentence, sentences, hash) of the shortest long-enough runs that start or end at every sentence."""
     words = [s.split() for s in sentences(text)]
+    lines, sizes = [" ".join(w) for w in words], [len(w) for w in words]
     runs, start, held, fresh = [], 0, 0, 0
-    for end, own in enumerate(words, 1):
-        held += len(own)
-        while end - start > min_sentences and held - len(words[start]) >= min_words:
-            held -= len(words[start])
+    for end, size in enumerate(sizes, 1):
+        held += size
+        while end - start > min_sentences and held - sizes[start] >= min_words:
+            held -= sizes[start]
             start += 1
         if end - start < min_sentences or held < min_words:
             continue
         for at in range(min(fresh, start), start + 1):  # without a fresh start, the run is there for its end
-            line = " ".join([w for s in words[at:end] for w in s])
-            runs.append((at, end - at, xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)))
+            line = " ".join(lines[at:end]).encode("utf-8", "surrogatepass")
+            runs.append((at, end - at, xxhash.xxh64_intdigest(line) - (1 << 63)))
         fresh = start + 1
     return runs
 
@@ -67,9 +89,11 @@ def drop_repeated_passages(
     repeat an id and a text are treated alike. A column ``n_removed`` is replaced.
     """
 
-    @F.pandas_udf("array<struct<at:int,n:int,run:long>>")
-    def runs_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"at": a, "n": n, "run": h} for a, n, h in sentence_runs(t or "", min_sentences, min_words)] for t in texts])
+    @F.pandas_udf("at array<int>, n array<int>, run array<long>")
+    def runs_of(texts: pd.Series) -> pd.DataFrame:
+        found = [np.array(sentence_runs(t or "", min_sentences, min_words), dtype="int64").reshape(-1, 3) for t in texts]
+        columns = {"at": "int32", "n": "int32", "run": "int64"}  # far smaller than an object a run
+        return pd.DataFrame({c: pd.Series([f[:, i].astype(kind) for f in found], dtype=object) for i, (c, kind) in enumerate(columns.items())})
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, gone: pd.Series) -> pd.Series:
@@ -77,13 +101,18 @@ def drop_repeated_passages(
         return pd.Series(["".join([s for i, s in enumerate(sentences(t)) if i not in drop]) for t, drop in zip(texts, drops, strict=True)])
 
     text = F.col(text_column)
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "print", "at")
-    runs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("print"), F.explode(runs_of(text)).alias("r"))
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "print", "at", "n")
+    runs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("print"), runs_of(text).alias("r"))
+    runs = runs.select("id", "print", F.explode(F.arrays_zip("r.at", "r.n", "r.run")).alias("r"))
     runs = stored(runs.select("id", "print", "r.at", "r.n", "r.run"), "sentence-runs")
     firsts = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first"))
     firsts = stored(firsts.where("times > 1").select("run", "first"), "repeated-runs")
     again = runs.join(firsts, "run").where(place != F.col("first"))
-    gone = again.select("id", "print", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("n") - 1)).alias("sentence"))
+    own = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("print") == F.col("first.print"))
+    # Where a text repeats the same words over and over, runs overlap the first one, which stays whole.
+    begin = F.when(own, F.greatest("at", F.col("first.at") + F.col("first.n"))).otherwise(F.col("at"))
+    again = again.select("id", "print", begin.alias("begin"), (F.col("at") + F.col("n") - 1).alias("end")).where("begin <= end")
+    gone = again.select("id", "print", F.explode(F.sequence("begin", "end")).alias("sentence"))
     gone = gone.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_set("sentence").alias("_gone"))
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print"))
     joined = docs.drop("n_removed").join(gone.hint("merge"), same, "left")  # one plan at every size
