@@ -112,6 +112,12 @@ def test_one_document_of_each_group_stays(spark, odd_rows):
     assert simhash.keep_one_per_group(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    rows = [(None, prose(31, 80), "s"), (None, prose(32, 80), "s"), (None, prose(32, 80), "s"), (7, prose(33, 80), "s"), (7, prose(34, 80), "s")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.text for r in kept) == sorted(prose(n, 80) for n in (31, 32, 33, 34))
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 30), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)] + [(9000, None, "z")]

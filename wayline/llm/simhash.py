@@ -99,6 +99,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
+def fingerprint_components(prints: DataFrame, id_column: str, max_bits: int) -> DataFrame:
+    """Every distinct fingerprint with the smallest of its ids as ``_first`` and its connected ``component``."""
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(id_column).alias("_first")), "simhash-nodes")
+    members = stored(connected_components(fingerprint_links(nodes, max_bits)), "simhash-members")
+    return nodes.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+
+
 def near_duplicate_groups(prints: DataFrame, id_column: str = "doc_id", max_bits: int = 2) -> DataFrame:
     """``prints`` with ``component_id``: the smallest id reachable over links, its own included.
 
@@ -109,11 +118,7 @@ def near_duplicate_groups(prints: DataFrame, id_column: str = "doc_id", max_bits
     ``component_id`` that is there already is replaced.
     """
     prints = prints.drop("component_id")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min(id_column).alias("_first")), "simhash-nodes")
-    members = stored(connected_components(fingerprint_links(nodes, max_bits)), "simhash-members")
-    named = nodes.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    named = fingerprint_components(prints, id_column, max_bits)
     groups = named.groupBy("component").agg(F.min("_first").alias("component_id"))
     return prints.join(named.join(groups, "component").select("fingerprint", "component_id"), "fingerprint")
 
@@ -129,9 +134,8 @@ def keep_one_per_group(
     """
     printed = stored(docs.withColumn("_print", fingerprint(F.col(text_column), shingle_words)), "simhash-docs")
     prints = printed.select(F.col(id_column).alias("_id"), F.col("_print").alias("fingerprint"))
-    groups = near_duplicate_groups(prints, "_id", max_bits)
-    chosen = groups.where(F.col("_id").eqNullSafe(F.col("component_id"))).groupBy(
-        F.col("component_id").alias("_first")
-    ).agg(F.min("fingerprint").alias("_chosen"))
+    best = F.min(F.struct(F.col("_first").isNull().alias("last"), "_first", "fingerprint")).alias("best")
+    chosen = fingerprint_components(prints, "_id", max_bits).groupBy("component").agg(best)
+    chosen = chosen.select("best._first", F.col("best.fingerprint").alias("_chosen"))
     same = F.col(id_column).eqNullSafe(F.col("_first")) & (F.col("_print") == F.col("_chosen"))
     return printed.join(chosen.hint("merge"), same, "left_semi").dropDuplicates([id_column, "_print"]).drop("_print")
