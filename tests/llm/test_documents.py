@@ -38,7 +38,6 @@ def test_packing_places_every_token_once(spark, odd_rows):
     docs = spark.createDataFrame(odd_rows, DOCS).withColumn("offset", F.lit("clash"))
     pieces = packing.pack_documents(docs, ranks_file(), window_sequences=2).collect()
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     expected = collections.Counter()
     for doc_id, text, _ in odd_rows:
         ids = [*encoder.encode(text or "", add_special_tokens=False).ids, 1]

@@ -31,22 +31,23 @@ from wayline.llm.work import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 100_000  # characters encoded at once
 BREAK = re.compile(r"(?<=\S)(?= \S)")  # no token reaches across such a place
+END_OF_TEXT = "<|endoftext|>"  # written out in a text, it is one token: the one after the last rank
 
 
 def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     """A byte-level BPE encoder from a file of base64 tokens and their ranks."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Token ids of a whole text; a very long one is encoded in pieces cut where no token can span."""
     pieces, at = [], 0
     while len(text) - at > CHUNK and (cut := BREAK.search(text, at + CHUNK)):
-        pieces.append(encoding.encode_to_numpy(text[at : cut.start()], disallowed_special=()))
+        pieces.append(encoding.encode_to_numpy(text[at : cut.start()], allowed_special="all"))
         at = cut.start()
-    pieces.append(encoding.encode_to_numpy(text[at:] if at else text, disallowed_special=()))
+    pieces.append(encoding.encode_to_numpy(text[at:] if at else text, allowed_special="all"))
     return np.concatenate(pieces) if len(pieces) > 1 else pieces[0]
 
 

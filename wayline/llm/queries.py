@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import (
-    embedding_dedup, html_text, language_id, line_dedup, packing, quality, sentence_spans, simhash, source_mix, toxicity,
+    byte_bpe, embedding_dedup, html_text, language_id, line_dedup, packing, quality, sentence_spans, simhash, source_mix, toxicity,
 )
 from wayline.llm.work import WORD, crc_bucket, read_table, stored
 
@@ -18,6 +18,11 @@ def ranks_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer definition in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def word_count(text_column: str = "text"):
     """Words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
@@ -93,3 +98,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
     )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text they decode to."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), tokenizer_file()
+    encoded = docs.select("doc_id", byte_bpe.token_ids(F.col("text"), vocabulary).alias("ids"))
+    decoded = byte_bpe.text_of_tokens(F.col("ids"), vocabulary)
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+    )
