@@ -230,6 +230,17 @@ def test_votes_of_unreliable_rules_count_less():
     assert model.weights[3][1] < 0.2 < 1 < model.weights[0][1]
 
 
+@pytest.mark.parametrize("patterns, kept", [
+    ([([1] * 9, 100)], [True]), ([([0] * 9, 100)], [True]), ([([-1] * 9, 5)], [False]),
+    ([([1] * 9, 1000), ([-1] + [0] * 8, 100), ([-1] * 9, 40)], [True, None, False]),
+])
+def test_tables_of_like_documents_get_a_verdict_of_any_size(patterns, kept):
+    models = [quality.fit_votes([(v, n * times) for v, n in patterns]) for times in (1, 10**4, 10**8)]
+    for model in models:
+        assert model.prior == pytest.approx(models[0].prior)
+        assert all(k is None or (model.log_odds(v) >= 0) == k for (v, _), k in zip(patterns, kept))
+
+
 def test_votes_reject_symbol_junk_and_keep_prose(spark):
     rows = [(i, prose(300 + i, 120), "s") for i in range(60)]
     rows += [(100 + i, prose(400 + i, 120).replace(" ", "*** $$ "), "s") for i in range(6)]

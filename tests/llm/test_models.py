@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,29 @@ def test_toxicity_without_examples_is_the_base_rate(spark):
     assert [r.score for r in model.score(docs).collect()] == [0.0] * 3
 
 
+def test_long_texts_take_time_in_proportion():
+    lexicon, began = toxicity.Lexicon(frozenset(["scum"]), frozenset()), time.process_time()
+    for text in ("a" + "1" * 100_000, "a-" * 50_000, "you scum " * 500_000):
+        assert len(toxicity.text_features(text, lexicon)) == len(toxicity.FEATURES)
+    assert time.process_time() - began < 30
+
+
+def test_closest_matches_brute_force():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        a, b = (sorted(rng.integers(0, 60, rng.integers(0, 6)).tolist()) for _ in range(2))
+        assert toxicity.closest(a, b) == min((abs(x - y) for x in a for y in b), default=99)
+
+
+def test_the_same_rows_give_the_same_scores(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    scores = []
+    for parts in (3, 7):
+        model = toxicity.fit_toxicity(docs.unionByName(docs.limit(50)).repartition(parts), labels.repartition(parts))
+        scores.append({r.doc_id: r.score for r in model.score(docs.select("doc_id", "text")).collect()})
+    assert scores[0] == scores[1]
+
+
 def test_features_see_through_disguise():
     words = toxicity.Lexicon(toxicity.INSULTS, frozenset())
     at = toxicity.FEATURES.index("disguised_hits")
@@ -114,6 +139,34 @@ def test_page_text_is_the_article(spark):
     assert found == {1: "Big & title\n\nFirst part with a link and more text.\n\nShort.", 2: "", 3: "", 4: ""}
 
 
+LONG = "<p>" + "The river ran past the old stone harbour and the town. " * 12 + "</p>"
+STORY = f"<h1>Big title here</h1>{LONG}<p>Short one.</p><ul><li>first item<li>second</ul><p><a href=x>A linked line</a></p>{LONG}"
+AROUND = "<nav><a href=1>Home</a> <a href=2>News</a></nav>{}<footer>Made by someone</footer>"
+
+
+# Made-up pages whose names, forms or missing tags say nothing about where the article is.
+@pytest.mark.parametrize("page", [
+    '<body><div class="content no-sidebar">{}</div>', '<body><div class="post share-enabled">{}</div>',
+    '<body><article class="post comments-open">{}</article>', '<body><div class="promo">{}</div>',
+    "<head><title>T</title></head><body><form id=page action=x><div>{}</div></form>",
+    "<!doctype html><head><title>T</title><meta name=a><div>{}</div>", "<title>T</title><link rel=x>{}",
+    "<body><ul><li><a href=1>Home</a><li><a href=2>News</a></ul>{}<div><a href=3>Imprint</a><br><a href=4>Terms</a></div>",
+    '<body><div>{}</div><section class="comment-list">' + LONG * 9 + "</section>",
+])
+def test_no_name_or_form_hides_the_article(page):
+    tree = html_text.train_tree(html_text.LABELLED)
+    line = "The river ran past the old stone harbour and the town. " * 12
+    expected = ["Big title here", line.strip(), "Short one.", "first item", "second", "A linked line", line.strip()]
+    assert html_text.page_text(AROUND.format(page.format(STORY)), tree).split("\n\n") == expected
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<b class=ad>", "<div>x</span>", "<p>a", "<script>", "<div class='a-b'>w ", "<form>x", "<a href='"])
+def test_long_pages_take_time_in_proportion(piece):
+    tree, began = html_text.train_tree(html_text.LABELLED), time.process_time()
+    html_text.page_text(piece * 40_000 + "end", tree)
+    assert time.process_time() - began < 10
+
+
 def test_tree_learns_its_table():
     tree = html_text.train_tree(html_text.LABELLED)
     assert all(html_text.decide(tree, list(row[:-1])) == row[-1] for row in html_text.LABELLED)

@@ -28,7 +28,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 BREAK = regex.compile(r"(?<=\S)(?=\s)")  # no word reaches across such a place
 SECTION = 200_000  # characters split into words at once
 SCANNED = 200  # bytes of a word up to which ranks are scanned
-REMEMBERED = 300_000  # words of up to 24 characters whose ids a task remembers
+REMEMBERED = 100_000  # words of up to 24 characters whose ids a task remembers
 NEVER = 1 << 60  # the rank of parts that don't join
 GONE = -1  # a part that its left neighbour has taken in
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,33 +97,38 @@ class VoteModel:
         return math.log(self.prior / (1 - self.prior)) + sum(w.get(v, 0.0) for w, v in zip(self.weights, votes, strict=True))
 
 
-def fit_votes(patterns: list[tuple[list[int], int]], tolerance: float = 1e-7) -> VoteModel:
+def fit_votes(patterns: list[tuple[list[int], int]], smoothing: float = 1e-5, tolerance: float = 1e-9) -> VoteModel:
     """Expectation-maximisation over vote patterns and how many documents cast each.
 
     An abstention says nothing about a document. A rule's bad vote never counts
-    in favour of one, nor its good vote against it; a useless rule ends near
-    zero. Documents start the less trusted the larger their share of bad votes.
-    Counts are smoothed by one; it ends when the prior moves by less than ``tolerance``.
+    in favour of one, nor its good vote against it: where the votes suggest so,
+    the rule gets one rate for good and poor documents, and no weight. Documents
+    start the less trusted the larger their share of bad votes.
+
+    Only shares of documents enter, ``smoothing`` being a share too, so a table
+    of any size with the same mix gets the same model. No round lowers the
+    smoothed likelihood of the votes, which can't exceed zero; the fit ends when
+    a round gains less than ``tolerance`` a document.
     """
-    n_rules = len(patterns[0][0]) if patterns else 0
-    total = sum(n for _, n in patterns)
-    belief = [0.95 - 0.9 * math.sqrt(v.count(-1) / max(1, len(v) - v.count(0))) for v, _ in patterns]
-    prior = -1.0
+    if not patterns:
+        return VoteModel(0.5, [])
+    votes, counts = np.array([v for v, _ in patterns], dtype=float), np.array([n for _, n in patterns], dtype=float)
+    bad, good, share = (votes < 0).astype(float), (votes > 0).astype(float), counts / counts.sum()
+    belief = 0.95 - 0.9 * np.sqrt(bad.sum(1) / np.maximum(1, bad.sum(1) + good.sum(1)))
+    reached = -math.inf
     while True:
-        before, prior = prior, (sum(q * n for q, (_, n) in zip(belief, patterns, strict=True)) + 1) / (total + 2)
-        weights = []
-        for r in range(n_rules):
-            good, bad = {-1: 1.0, 1: 1.0}, {-1: 1.0, 1: 1.0}
-            for q, (votes, n) in zip(belief, patterns, strict=True):
-                if votes[r]:
-                    good[votes[r]] += q * n
-                    bad[votes[r]] += (1 - q) * n
-            odds = {v: math.log(good[v] / sum(good.values())) - math.log(bad[v] / sum(bad.values())) for v in good}
-            weights.append({-1: min(0.0, odds[-1]), 1: max(0.0, odds[1])})
-        model = VoteModel(prior, weights)
-        if abs(prior - before) < tolerance:
-            return model
-        belief = [1 / (1 + math.exp(-max(-500.0, min(500.0, model.log_odds(v))))) for v, _ in patterns]
+        prior = min(max(share @ belief, smoothing), 1 - smoothing)
+        cast = [(w @ bad + smoothing, w @ good + smoothing) for w in (share * belief, share * (1 - belief))]
+        rates = np.array([b / (b + g) for b, g in cast])  # of bad votes, for good and for poor documents
+        same = sum(b for b, _ in cast) / sum(b + g for b, g in cast)
+        rates = np.where(rates[0] <= rates[1], rates, same)
+        logs, others, priors = np.log(rates), np.log(1 - rates), np.log([prior, 1 - prior])
+        as_good, as_poor = (priors[k] + bad @ logs[k] + good @ others[k] for k in (0, 1))
+        either = np.logaddexp(as_good, as_poor)
+        fit = share @ either + smoothing * (logs.sum() + others.sum())
+        if fit - reached < tolerance:
+            return VoteModel(float(prior), [{-1: float(b), 1: float(g)} for b, g in zip(logs[0] - logs[1], others[0] - others[1])])
+        belief, reached = np.exp(as_good - either), fit
 
 
 def score_quality(docs: DataFrame, text_column: str = "text", keep_above: float = 0.5) -> DataFrame:
@@ -136,7 +142,7 @@ def score_quality(docs: DataFrame, text_column: str = "text", keep_above: float
     measured = text_measures(docs, text_column).drop(text_column)
     measured = measured.withColumn("_votes", F.array(*[v.cast("int") for v in rules.values()]))
     measured = stored(measured, "quality-votes")
-    patterns = [(list(r["_votes"]), r["count"]) for r in measured.groupBy("_votes").count().collect()]
+    patterns = sorted((list(r["_votes"]), r["count"]) for r in measured.groupBy("_votes").count().collect())
     model = fit_votes(patterns)
     odds = F.lit(math.log(model.prior / (1 - model.prior)))
     for r, weight in enumerate(model.weights):

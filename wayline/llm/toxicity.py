@@ -34,7 +34,8 @@ ADDRESS = frozenset("you your yours yourself du dich dir dein deine ihr euch tu
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 
 LETTERS = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"(?<!\w)(?=[^\s]*[^\W\d_])[\w@$!*.\-]*[\w][@$!*.\-\d_]+[\w@$!*.\-]*[^\W\d_](?!\w)")
+SPELLED = re.compile(r"[\w@$!*.\-]+[^\W\d_]")  # letters, digits and signs up to a last letter
+SIGN_INSIDE = re.compile(r"\w[@$!*.\-\d_]")
 STEM = 5
 FEATURES = (
     "list_density", "stem_density", "list_count", "stem_count", "kinds", "closest_address", "address_density",
@@ -48,8 +49,22 @@ class Lexicon:
     stems: frozenset[str]
 
 
+def is_disguised(word: str) -> bool:
+    """Whether a word ends in a letter and holds a digit or sign after its first character, like b4d or i-diot."""
+    return SPELLED.fullmatch(word) is not None and SIGN_INSIDE.search(word, 0, len(word) - 1) is not None
+
+
+def closest(places: list[int], others: list[int]) -> int:
+    """The least distance between a number of one sorted list and one of the other; 99 without any."""
+    if not places or not others:
+        return 99
+    a, b = np.array(places), np.array(others)
+    after = np.searchsorted(b, a)
+    return int(min(np.abs(b[np.minimum(after, len(b) - 1)] - a).min(), np.abs(b[np.maximum(after - 1, 0)] - a).min()))
+
+
 def text_features(text: str, lexicon: Lexicon) -> list[float]:
-    """The values of FEATURES for a whole text; zeros for an empty one."""
+    """The values of FEATURES for a whole text, in time proportional to its length; zeros for an empty one."""
     spelled = LETTERS.findall(text)
     words = [w.lower() for w in spelled]
     n, present = len(words) or 1, set(words)
@@ -57,16 +72,16 @@ def text_features(text: str, lexicon: Lexicon) -> list[float]:
     stemmed = {w for w in present if w[:STEM] in lexicon.stems} - listed
     found = [i for i, w in enumerate(words) if w in listed or w in stemmed] if listed or stemmed else []
     in_list = sum(words[i] in listed for i in found)
-    address = np.array([i for i, w in enumerate(words) if w in ADDRESS]) if present & ADDRESS else np.array([])
-    gap = min((int(np.abs(address - i).min()) for i in found), default=99) if len(address) else 99
-    disguised = [w for w in text.split() if not w.isalpha() and DISGUISED.fullmatch(w.strip(".,;:!?\"'()"))]
+    address = [i for i, w in enumerate(words) if w in ADDRESS] if present & ADDRESS else []
+    gap = closest(found, address)
+    disguised = [w for w in text.split() if not w.isalpha() and is_disguised(w.strip(".,;:!?\"'()"))]
     plain = [re.sub(r"[^\w]|[\d_]", "", w.lower().translate(DISGUISE)) for w in disguised]
     chars = len(text) or 1
     letters = sum(map(len, spelled)) or 1
     return [
-        in_list / n, (len(found) - in_list) / n, min(in_list, 20), min(len(found) - in_list, 20), min(len(listed) + len(stemmed), 20),
+        in_list / n, (len(found) - in_list) / n, in_list, len(found) - in_list, len(listed) + len(stemmed),
         1 / (1 + gap) if found else 0.0, len(address) / n,
-        min(sum(w in lexicon.words for w in plain), 20), len(disguised) / n,
+        sum(w in lexicon.words for w in plain), len(disguised) / n,
         sum(map(str.isupper, text)) / letters, sum(map(text.count, ".,;:")) / chars, text.count("!") / chars,
         len(re.findall(r"(\w)\1\1", text)) / n, math.log1p(len(words)),
     ]
@@ -98,8 +113,7 @@ def learn_lexicon(examples: DataFrame, size: int = 200, least: int = 3) -> Lexic
     and at least ten times as often as in the others.
     """
     all_words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    examples = examples.withColumn("_all", all_words).withColumn("_gist", _gist(F.col("_all")))
-    examples = examples.dropDuplicates(["toxic", "_gist"])
+    examples = examples.groupBy("toxic", _gist(all_words).alias("_gist")).agg(F.min("text").alias("text")).withColumn("_all", all_words)
     words = F.array_distinct("_all")
     stems = F.array_distinct(F.transform(F.filter("w", lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*"))))
     terms = examples.select("toxic", words.alias("w")).select("toxic", F.explode(F.concat("w", stems)).alias("term"))
@@ -149,7 +163,8 @@ def fit_toxicity(
     The drawn ids are few enough to be broadcast, so only their texts move. Equal
     texts count once. A quarter of the sample calibrates the score; its classes
     are weighted back to their true sizes. Labels without an id, a value or a
-    text are ignored; without examples of both labels there are no trees.
+    text are ignored; without examples of both labels there are no trees. The
+    same rows give the same model, whatever their order.
     """
     order = F.xxhash64(id_column)
     usable = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1))
@@ -157,8 +172,8 @@ def fit_toxicity(
         F.min_by(id_column, order).alias("_id"), F.count(F.lit(1)).alias("n")
     )
     texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
-    sample = texts.join(F.broadcast(drawn), "_id").dropDuplicates(["toxic", "text"]).drop("_id")
-    sample = stored(sample.coalesce(8), "toxicity-sample")
+    sample = texts.join(F.broadcast(drawn), "_id").groupBy("toxic", "text").agg(F.min(F.struct("slot", "n")).alias("first"))
+    sample = stored(sample.select("toxic", "text", "first.*").coalesce(8), "toxicity-sample")
     sizes = {r["toxic"]: (r["rows"], r["n"]) for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")).collect()}
     base = sizes.get(1, (0, 0))[1] / max(1, sum(n for _, n in sizes.values()))
     if len(sizes) < 2:
@@ -166,7 +181,8 @@ def fit_toxicity(
     lexicon = learn_lexicon(sample)
     weight = F.when(F.col("toxic") == 1, sizes[1][1] / sizes[1][0]).otherwise(sizes[0][1] / sizes[0][0])
     rows = add_features(sample.withColumn("_weight", weight), "text", lexicon).drop("text")
-    rows = stored(rows.coalesce(2), "toxicity-features")
+    # One order of the few rows, so that sums and with them the trees come out alike in every run.
+    rows = stored(rows.repartition(1).sortWithinPartitions("toxic", "slot"), "toxicity-features")
     fit, held = rows.where("slot % 4 > 0"), rows.where("slot % 4 = 0")
     if fit.select("toxic").distinct().count() < 2 or held.isEmpty():
         fit = held = rows
