@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -135,6 +136,30 @@ def test_mixture_meets_targets(spark):
     assert source_mix.mix_sources(spark.createDataFrame([], DOCS), word_count(), F.array("source")).count() == 0
 
 
+def test_targets_match_repeated_sharing():
+    rng = random.Random(8)
+    for _ in range(300):
+        sizes, weights = zip(*[(rng.choice([0, 1, 5, 60, 900]), rng.choice([0, 1, 2, 3])) for _ in range(rng.randrange(1, 9))])
+        expected, left, free = [0.0] * len(sizes), float(sum(sizes)), [i for i, w in enumerate(weights) if w]
+        while free:
+            total = sum(weights[i] for i in free)
+            full = [i for i in free if left * weights[i] / total > 3 * sizes[i]]
+            for i in full or free:
+                expected[i] = 3.0 * sizes[i] if full else left * weights[i] / total
+            left, free = left - sum(expected[i] for i in full), [i for i in free if i not in full] if full else []
+        assert source_mix.share_out(sizes, weights, 3) == pytest.approx(expected)
+
+
+def test_groups_of_sources_are_routed_alone():
+    patterns = [([0], 50), ([0, 1], 100), ([2], 80), ([3], 10), ([3, 4], 20), ([4], 5)]
+    quotas = [90, 40, 300, 40, 30]
+    assert source_mix.plan_tokens(patterns, quotas, 3) == source_mix.route(patterns, quotas, 3)
+    began, many = time.process_time(), 100_000
+    targets = source_mix.share_out([i % 97 for i in range(many)], [1 + i % 3 for i in range(many)], 3)
+    taken = source_mix.plan_tokens([([i], i % 97) for i in range(many)], [round(t) for t in targets], 3)
+    assert sum(taken) == pytest.approx(sum(targets), rel=0.01) and time.process_time() - began < 5
+
+
 def test_flow_repeats_only_where_it_must():
     # The first pattern serves both sources, the second only source 0.
     assert source_mix.route([([0, 1], 100), ([0], 100)], [100, 100], 3) == [100, 100]

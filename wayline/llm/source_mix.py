@@ -27,22 +27,53 @@ COST_SCALE = 10
 def share_out(sizes: Sequence[int], weights: Sequence[float], max_repeats: float) -> list[float]:
     """Targets that split the total of ``sizes`` by weight, none above ``max_repeats`` times its size.
 
-    What a capped source can't take goes to the others by weight, again and
-    again until no target is above its cap.
+    What a capped source can't take goes to the others by weight. The sources
+    with the smallest sizes for their weight reach their cap first, so one pass
+    in that order settles all of them.
     """
-    targets, left, free = [0.0] * len(sizes), float(sum(sizes)), [i for i, w in enumerate(weights) if w > 0]
-    while free:
-        total = sum(weights[i] for i in free)
-        full = [i for i in free if left * weights[i] / total > max_repeats * sizes[i]]
-        for i in full or free:
-            targets[i] = max_repeats * sizes[i] if full else left * weights[i] / total
-        if not full:
-            break
-        left -= sum(targets[i] for i in full)
-        free = [i for i in free if i not in full]
+    targets, left = [0.0] * len(sizes), float(sum(sizes))
+    free = sorted((i for i, w in enumerate(weights) if w > 0), key=lambda i: sizes[i] / weights[i])
+    total = float(sum(weights[i] for i in free))
+    for i in free:
+        targets[i] = min(left * weights[i] / total, float(max_repeats * sizes[i])) if total > 0 else 0.0
+        left, total = left - targets[i], total - weights[i]
     return targets
 
 
+def plan_tokens(patterns: Sequence[tuple[Sequence[int], int]], quotas: Sequence[int], repeats: int) -> list[int]:
+    """Tokens to take from each pattern, as ``route`` finds them for all patterns at once.
+
+    Only patterns that share sources can trade tokens, so each such group is
+    routed by itself. A pattern alone in its group just fills its quotas, which
+    settles any number of sources without overlap in one pass.
+    """
+    root = list(range(len(quotas)))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for members, _ in patterns:
+        for source in members:
+            root[find(source)] = find(members[0])
+    groups: dict[int, list[int]] = {}
+    for p, (members, _) in enumerate(patterns):
+        groups.setdefault(find(members[0]) if members else -1 - p, []).append(p)
+    taken = [0] * len(patterns)
+    for alike in groups.values():
+        if len(alike) == 1:
+            members, tokens = patterns[alike[0]]
+            taken[alike[0]] = min(sum(quotas[s] for s in members), tokens * repeats)
+            continue
+        sources = sorted({s for p in alike for s in patterns[p][0]})
+        number = {s: i for i, s in enumerate(sources)}
+        local = [([number[s] for s in patterns[p][0]], patterns[p][1]) for p in alike]
+        for p, n in zip(alike, route(local, [quotas[s] for s in sources], repeats), strict=True):
+            taken[p] = n
+    return taken
+
+
 def route(patterns: Sequence[tuple[Sequence[int], int]], quotas: Sequence[int], repeats: int) -> list[int]:
     """Tokens to take from each pattern at the least cost of repetition.
 
@@ -112,12 +143,15 @@ def mix_sources(
     patterns = slim.groupBy("_members").agg(F.sum("size").alias("tokens")).collect()
     names = sorted({s for row in patterns for s in row["_members"]}, key=lambda s: (s is None, s or ""))
     number = {s: i for i, s in enumerate(names)}
-    sizes = [sum(r["tokens"] for r in patterns if s in r["_members"]) for s in names]
+    sizes = [0] * len(names)
+    for r in patterns:
+        for s in r["_members"]:
+            sizes[number[s]] += r["tokens"]
     total = sum(r["tokens"] for r in patterns)
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(names))], max_repeats)
     if sum(sizes) > total:  # overlapping sources: the mix stays as large as the documents
         targets = [t * total / sum(sizes) for t in targets]
-    flows = route([([number[s] for s in r["_members"]], r["tokens"]) for r in patterns], [round(t) for t in targets], max_repeats)
+    flows = plan_tokens([([number[s] for s in r["_members"]], r["tokens"]) for r in patterns], [round(t) for t in targets], max_repeats)
     plan = [
         (
             r["_members"], sum(sizes[number[s]] for s in r["_members"]), float(sum(targets[number[s]] for s in r["_members"])),
