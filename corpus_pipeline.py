@@ -35,9 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often as the source mixture reads them: a row for every reading."""
-    mixed = source_mix.mix_sources(docs, word_count(), F.array("source"))
+    whole = docs.select("doc_id", F.array("source").alias("sources"), word_count().alias("words"), F.struct("*").alias("document"))
+    mixed = source_mix.mix_sources(whole, F.col("words"), F.col("sources"))
     readings = F.explode(F.sequence(F.lit(1), F.col("readings").cast("int")))
-    return mixed.where("readings > 0").withColumn("_reading", readings).select(docs.columns)
+    return mixed.where("readings > 0").select("document", readings).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
