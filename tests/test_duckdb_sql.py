@@ -21,7 +21,7 @@ JOBS = {name: next((getattr(m, name) for m in (reports, etl, saved_sql, curation
 
 def duck_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    for table in ("trip_lines", "landed_files", "region_areas", "file_arrivals", "arrival_lines"):
+    for table in ("trip_lines", "landed_files", "region_areas", "file_arrivals", "arrival_lines", "handover_lines"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     result = con.sql(sql)
     return list(result.columns), result.fetchall()
@@ -38,4 +38,5 @@ def test_job_matches_duckdb_statement(spark, data_root, scale, name):
     df = JOBS[name](spark, data_dir)
     columns, expected = duck_rows(data_dir, SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in columns]
-    assert normalized(df.collect()) == normalized(expected)
+    digits = 6 if name == "monthly_provider_kilometres" else 9  # long sums differ in their last digits
+    assert normalized(df.collect(), digits) == normalized(expected, digits)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from wayline.session import shared_dir
 # bound sits five standard deviations out.
 DISTINCT_RSD = 0.01
 
+# Binary logarithm of the registers of a route sketch: about 0.8% standard error, 8 kB when full.
+ROUTE_SKETCH_LOG = 14
+
 # A value outside every coordinate range, standing in for NULL inside sketch keys.
 _NULL_CELL = 1.0e9
 
@@ -32,6 +37,29 @@ def approx_distinct_cells_per_region(trips: DataFrame, rsd: float = DISTINCT_RSD
     return cells.groupBy("region").agg(F.approx_count_distinct(key, rsd).alias("approx_cells"))
 
 
+def daily_routes(trips: DataFrame) -> DataFrame:
+    """Per region and trip day: trips, and a sketch of the distinct routes they took.
+
+    A route is a pair of origin and destination cell. Sketches of any days merge
+    into one as if all trips had gone into it, so periods need no trips.
+    """
+    ends = [cell(F.col(c)) for c in ("origin_lon", "origin_lat", "destination_lon", "destination_lat")]
+    known = trips.dropna(subset=["region", "origin_lon", "destination_lon", "trip_date"])
+    return known.groupBy("region", "trip_date").agg(
+        F.count(F.lit(1)).alias("trips"), F.hll_sketch_agg(F.xxhash64(*ends), F.lit(ROUTE_SKETCH_LOG)).alias("routes")
+    )
+
+
+def approx_routes_in_period(days: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Each region's trips, and an estimate of its distinct routes, over the stored days of a period, both ends included."""
+    if datetime.date.fromisoformat(first_day) > datetime.date.fromisoformat(last_day):
+        raise ValueError(f"first_day {first_day} is after last_day {last_day}")
+    period = days.where(F.col("trip_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    return period.groupBy("region").agg(
+        F.sum("trips").alias("trip_count"), F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("approx_routes")
+    )
+
+
 def _cell_or_marker(column: Column) -> Column:
     return F.coalesce(cell(column), F.lit(_NULL_CELL))
 

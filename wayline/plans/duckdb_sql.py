@@ -5,7 +5,8 @@ registered as views under their own names (``trip_lines``, ``landed_files``,
 ``region_areas``). Files that start from clean trips begin with the marker
 ``-- uses clean_trips`` and get the shared cleaning CTEs of
 ``duckdb/clean_trips.sql`` put in front; the rest of such a file is either a
-``SELECT`` or further CTEs starting with a comma. Parameters are the ones the Spark
+``SELECT`` or further CTEs starting with a comma. After ``of`` the marker may name another
+source of lines than ``trip_lines``. Parameters are the ones the Spark
 jobs use by default.
 """
 
@@ -26,7 +27,11 @@ def compose(text: str) -> str:
     if not text.startswith(_MARKER):
         return text
     prefix = _folder().joinpath("clean_trips.sql").read_text().strip()
-    return prefix + "\n" + text[len(_MARKER):].strip()
+    first, _, rest = text.partition("\n")
+    source = first[len(_MARKER):].removeprefix(" of ").strip()
+    if source:
+        prefix = prefix.replace("FROM trip_lines", f"FROM {source}")
+    return prefix + "\n" + rest.strip()
 
 
 def duckdb_statements() -> dict[str, str]:

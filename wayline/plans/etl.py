@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayline.operators import aggregates, ranking, weekly
+from wayline.operators import aggregates, approx, ranking, weekly
 from wayline.operators.cleaning import clean_trip_lines
 from wayline.operators.cleaning import quarantine_bad_lines as rejected_lines
 from wayline.operators.landing import file_landings
@@ -91,6 +91,15 @@ def dashboard_trip_cube(spark: SparkSession, data_dir: str, table_path: str | No
     return spark.read.parquet(path)
 
 
+def approx_routes_in_period(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-06-15", last_day: str = "2024-09-02", table_path: str | None = None
+) -> DataFrame:
+    """Store each region's trips and route sketch per day, and answer a period from the stored days alone."""
+    path = table_path or job_dir(spark, "daily_routes")
+    approx.daily_routes(clean_trip_lines(read_trip_lines(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return approx.approx_routes_in_period(spark.read.parquet(path), first_day, last_day)
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write the lines that cleaning rejects to a table of their own and read it back."""
     path = table_path or job_dir(spark, "quarantine")

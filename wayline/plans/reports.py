@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.operators import aggregates, approx, areas, classify, clustering, graph, landing, pools
+from wayline.operators import aggregates, approx, areas, classify, clustering, curation, density_map, graph, handover, landing, pools
 from wayline.operators import ranking, restated, weekly
 from wayline.operators.cleaning import clean_coordinates as _clean_coordinates
 from wayline.operators.cleaning import clean_trip_lines
@@ -24,6 +24,7 @@ from wayline.schema import BoundingBox
 from wayline.sources.tables import (
     read_arrival_lines,
     read_file_arrivals,
+    read_handover_lines,
     read_landed_files,
     read_region_areas,
     read_trip_lines,
@@ -233,6 +234,11 @@ def area_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.area_flow_matrix(clean_trips(spark, data_dir), read_region_areas(spark, data_dir))
 
 
+def adaptive_trip_map(spark: SparkSession, data_dir: str, max_trips: int = 1000, max_level: int = 20) -> DataFrame:
+    """Trip origins counted in cells that are small where trips are dense."""
+    return density_map.adaptive_trip_map(clean_trips(spark, data_dir), max_trips, max_level)
+
+
 def points_outside_region_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.points_outside_region_area(
         clean_trips(spark, data_dir), read_region_areas(spark, data_dir)
@@ -267,6 +273,22 @@ def provider_silence_gaps(spark: SparkSession, data_dir: str, min_days: int = 1)
     )
 
 
+def provider_handover_report(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Trips that two providers both report, between the same cells and minutes apart."""
+    reports = handover.provider_reports(
+        read_trip_lines(spark, data_dir), read_landed_files(spark, data_dir), read_handover_lines(spark, data_dir)
+    )
+    return handover.double_reports(reports, minutes)
+
+
+def monthly_provider_kilometres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many real trips each provider ran in each month, and how far they went."""
+    trips = curation.curated_trips(
+        read_trip_lines(spark, data_dir), read_landed_files(spark, data_dir), read_region_areas(spark, data_dir)
+    )
+    return curation.monthly_kilometres(trips)
+
+
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.duplicate_trip_report(read_trip_lines(spark, data_dir))
 

@@ -22,6 +22,8 @@ TRIP_LINE_SCHEMA = T.StructType(
     ]
 )
 
+HANDOVER_LINE_SCHEMA = T.StructType([*TRIP_LINE_SCHEMA.fields, T.StructField("provider", T.StringType(), True)])
+
 LANDED_FILE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline.schema import (
     ARRIVAL_LINE_SCHEMA,
     FILE_ARRIVAL_SCHEMA,
+    HANDOVER_LINE_SCHEMA,
     LANDED_FILE_SCHEMA,
     REGION_AREA_SCHEMA,
     TRIP_LINE_SCHEMA,
@@ -32,6 +33,11 @@ def read_region_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REGION_AREA_SCHEMA).parquet(table_path(data_dir, "region_areas"))
 
 
+def read_handover_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines that providers report of trips they passed on, with the provider of each."""
+    return spark.read.schema(HANDOVER_LINE_SCHEMA).parquet(table_path(data_dir, "handover_lines"))
+
+
 def read_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of restated files: one row per copy that arrived."""
     return spark.read.schema(FILE_ARRIVAL_SCHEMA).parquet(table_path(data_dir, "file_arrivals"))
