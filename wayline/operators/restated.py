@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayline.functions.times import week_start
 from wayline.operators.cleaning import parse_lines
 from wayline.schema import CSV_FIELDS, TRIP_HISTORY_SCHEMA
 
@@ -108,3 +109,22 @@ def trips_as_of(history: DataFrame, moment) -> DataFrame:
     """The trips that held at ``moment``, a timestamp without zone or its text."""
     at = F.lit(moment).cast("timestamp_ntz")
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def weekly_report_revisions(history: DataFrame, days: int = 1) -> DataFrame:
+    """Per region and week: trips when the week's report ran, trips now, and those that left or joined since.
+
+    The report on a Monday-based week runs at midnight, ``days`` days after the
+    next Monday. A trip whose region or week was corrected leaves one row and
+    joins another.
+    """
+    ran_at = F.col("week").cast("timestamp_ntz") + F.make_dt_interval(F.lit(7 + days))
+    then = (F.col("valid_from") <= ran_at) & (F.col("valid_to").isNull() | (F.col("valid_to") > ran_at))
+    dated = history.where("datetime IS NOT NULL").withColumn("week", week_start(F.col("datetime")))
+    trips = dated.groupBy("region", "week", *_TRIP).agg(
+        F.bool_or(then).alias("then"), F.bool_or(F.col("valid_to").isNull()).alias("now")
+    )
+    return trips.where("then OR now").groupBy("region", "week").agg(
+        F.count_if("then").alias("trips_then"), F.count_if("now").alias("trips_now"),
+        F.count_if(F.expr("then AND NOT now")).alias("trips_left"), F.count_if(F.expr("now AND NOT then")).alias("trips_joined"),
+    )

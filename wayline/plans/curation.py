@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators import aggregates, curation, restated
-from wayline.operators.cleaning import clean_trip_lines, distinct_lines
+from wayline.operators import aggregates, curation, release, restated
+from wayline.operators.cleaning import clean_trip_lines, distinct_lines, distinct_trips, parse_lines
 from wayline.plans.etl import ingest_lines
 from wayline.plans.saved_sql import print_rows
 from wayline.schema import CURATED_TRIP_SCHEMA, TRIP_HISTORY_SCHEMA
@@ -89,6 +89,14 @@ def remove_provider(
     return withdraw_provider(spark, read_landed_files(spark, data_dir), provider, fact_path, summary_path)
 
 
+def anonymous_trip_release(spark: SparkSession, data_dir: str, min_trips: int = 10, table_path: str | None = None) -> DataFrame:
+    """Store trip flows for publication, replacing any earlier copy; no row stands for fewer than ``min_trips`` trips."""
+    path = table_path or job_dir(spark, "anonymous_trips")
+    trips = parse_lines(distinct_trips(read_trip_lines(spark, data_dir)))
+    release.anonymous_flows(trips, min_trips).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def restated_trip_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store every version of every restated trip with the time it held, replacing any earlier copy."""
     path = table_path or job_dir(spark, "trip_history")

@@ -324,6 +324,12 @@ def restated_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated.restated_file_changes(read_file_arrivals(spark, data_dir), read_arrival_lines(spark, data_dir))
 
 
+def weekly_report_revisions(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
+    """How far each week's reported trips still moved after its report ran."""
+    history = restated.restated_trip_history(read_file_arrivals(spark, data_dir), read_arrival_lines(spark, data_dir))
+    return restated.weekly_report_revisions(history, days)
+
+
 def shared_ride_pools(spark: SparkSession, data_dir: str, minutes: float = 15) -> DataFrame:
     return pools.shared_ride_pools(read_trip_lines(spark, data_dir), minutes)
 
