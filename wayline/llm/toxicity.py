@@ -113,7 +113,8 @@ def learn_lexicon(examples: DataFrame, size: int = 200, least: int = 3) -> Lexic
     and at least ten times as often as in the others.
     """
     all_words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    examples = examples.groupBy("toxic", _gist(all_words).alias("_gist")).agg(F.min("text").alias("text")).withColumn("_all", all_words)
+    examples = examples.withColumn("_all", all_words).withColumn("_gist", _gist(F.col("_all")))
+    examples = examples.groupBy("toxic", "_gist").agg(F.min("_all").alias("_all"))
     words = F.array_distinct("_all")
     stems = F.array_distinct(F.transform(F.filter("w", lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*"))))
     terms = examples.select("toxic", words.alias("w")).select("toxic", F.explode(F.concat("w", stems)).alias("term"))
