@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayline.operators import aggregates, curation, release, restated
 from wayline.operators.cleaning import clean_trip_lines, distinct_lines, distinct_trips, parse_lines
 from wayline.plans.etl import ingest_lines
+from wayline.plans.group_refresh import RestatedGroups
 from wayline.plans.saved_sql import print_rows
-from wayline.schema import CURATED_TRIP_SCHEMA, TRIP_HISTORY_SCHEMA
-from wayline.session import job_dir
+from wayline.schema import ARRIVAL_LINE_SCHEMA, CURATED_TRIP_SCHEMA, TRIP_HISTORY_SCHEMA
+from wayline.session import job_dir, remove_job_dir
 from wayline.sources.store import (
     read_fact_table,
     read_summary_table,
@@ -105,3 +107,23 @@ def restated_trip_history(spark: SparkSession, data_dir: str, table_path: str |
     )
     write_fact_table(history, path)
     return read_fact_table(spark, path, TRIP_HISTORY_SCHEMA)
+
+
+def restated_groups_refresh(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, period: str = "month"
+) -> DataFrame:
+    """Replay the log of restated files in batches of a ``period``, updating the similar-trip summary after each.
+
+    The lines are staged by batch once, so each batch reads only its own.
+    """
+    groups = RestatedGroups(spark, table_path or job_dir(spark, "restated_groups"))
+    arrivals = read_file_arrivals(spark, data_dir).withColumn("batch", F.to_date(F.date_trunc(period, "arrived_at")))
+    staged = job_dir(spark, "arrival_batches")
+    lines = read_arrival_lines(spark, data_dir).join(arrivals.select("arrival_id", "batch"), "arrival_id")
+    lines.hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
+    schema = T.StructType([*ARRIVAL_LINE_SCHEMA.fields, T.StructField("batch", T.DateType())])
+    staged_lines = spark.read.schema(schema).parquet(staged)
+    for (batch,) in sorted(arrivals.select("batch").distinct().collect()):
+        groups.apply(arrivals.where(F.col("batch") == batch), staged_lines.where(F.col("batch") == batch).drop("batch"))
+    remove_job_dir(spark, staged)
+    return groups.read()
