@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators import aggregates, approx, areas, classify, clustering, curation, density_map, graph, handover, landing, pools
-from wayline.operators import ranking, restated, weekly
+from wayline.operators import ranking, restated, service_areas, weekly
 from wayline.operators.cleaning import clean_coordinates as _clean_coordinates
 from wayline.operators.cleaning import clean_trip_lines
 from wayline.operators.features import trip_features as _trip_features
@@ -289,6 +289,13 @@ def monthly_provider_kilometres(spark: SparkSession, data_dir: str) -> DataFrame
     return curation.monthly_kilometres(trips)
 
 
+def provider_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each provider operates in a region, and its share of the trips that start there."""
+    areas = read_region_areas(spark, data_dir)
+    trips = curation.curated_trips(read_trip_lines(spark, data_dir), read_landed_files(spark, data_dir), areas)
+    return service_areas.provider_service_areas(trips, areas)
+
+
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.duplicate_trip_report(read_trip_lines(spark, data_dir))
 
