@@ -16,12 +16,14 @@ from pyspark.sql import types as T
 from wayline.operators import aggregates, approx, ranking, weekly
 from wayline.operators.cleaning import clean_trip_lines
 from wayline.operators.cleaning import quarantine_bad_lines as rejected_lines
+from wayline.operators.filters import bbox_origin
 from wayline.operators.landing import file_landings
 from wayline.plans.reports import NORTHERN_BOX
 from wayline.plans.saved_sql import print_rows
 from wayline.schema import TRIP_COLUMNS, TRIP_SCHEMA, BoundingBox
 from wayline.session import job_dir, remove_job_dir
 from wayline.sources.landing_csv import read_landed_csv
+from wayline.sources.map_table import read_near_box, write_map_table
 from wayline.sources.store import (
     merge_into_days,
     read_fact_table,
@@ -91,6 +93,16 @@ def dashboard_trip_cube(spark: SparkSession, data_dir: str, table_path: str | No
     return spark.read.parquet(path)
 
 
+def bbox_origin_from_map(
+    spark: SparkSession, data_dir: str, box: dict | BoundingBox = NORTHERN_BOX, table_path: str | None = None, files: int = 64
+) -> DataFrame:
+    """Store the trips by place, replacing any earlier copy, and answer a box of origins from the files near it."""
+    path = (table_path or job_dir(spark, "trip_map")).rstrip("/")
+    write_map_table(clean_trip_lines(read_trip_lines(spark, data_dir)), path, files)
+    box = box if isinstance(box, BoundingBox) else BoundingBox(**box)
+    return bbox_origin(read_near_box(spark, path, box), box)
+
+
 def approx_routes_in_period(
     spark: SparkSession, data_dir: str, first_day: str = "2024-06-15", last_day: str = "2024-09-02", table_path: str | None = None
 ) -> DataFrame:
