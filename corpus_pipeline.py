@@ -14,12 +14,15 @@ from wayline.llm import language_id, line_dedup, packing, simhash, source_mix
 from wayline.llm.queries import ranks_file, word_count
 from wayline.session import job_dir
 
+MIN_LANGUAGE_SCORE = 0.5
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
-    model = language_id.fit_language_model(docs)
-    found = docs.withColumn("_found", language_id.language_of(F.col("text"), model)["lang_pred"])
-    return found.where(~F.col("_found").eqNullSafe(language_id.UNDETERMINED)).drop("_found")
+    """Drop documents whose language can't be told: without a letter, or with no language above half the probability.
+
+    Where no document carries a language to learn from, only those without a letter go.
+    """
+    found = language_id.language_of(F.col("text"), language_id.fit_language_model(docs))
+    return docs.where(found["lang_pred"].isNull() | (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
