@@ -7,6 +7,8 @@ partial row per task instead of its trips.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,21 +142,27 @@ def trip_cube(trips: DataFrame) -> DataFrame:
     """Trips, origin cells and active days for every choice of dimensions to total over.
 
     The dimensions are region, datasource, month and time of day. Trips are first
-    counted by all four, the origin cell and the day, so the sixteen groupings
-    expand those counts and not the trips.
+    counted by all four and the origin cell, and by all four and the day. The
+    sixteen groupings then expand those two lists: neither the trips nor every
+    cell on every day. What is distinct is counted as rows of the second step.
     """
     dimensions = ["region", "datasource", "month", "time_of_day"]
     keyed = _group_keys(trips).withColumn("month", F.to_date(F.date_trunc("month", "datetime")))
     both = F.col("origin_latitude").isNotNull() & F.col("origin_longitude").isNotNull()
-    origin = F.when(both, F.struct("origin_latitude", "origin_longitude")).alias("origin")
-    counts = keyed.groupBy(*dimensions, origin, "trip_date").agg(F.count(F.lit(1)).alias("n"))
-    gone = [F.when(F.bit_get(F.grouping_id(), F.lit(3 - i)) == 1, F.lit(d)) for i, d in enumerate(dimensions)]
-    return counts.cube(*dimensions).agg(
-        F.concat_ws(",", *gone).alias("totalled"),
-        F.sum("n").alias("trip_count"),
-        F.count_distinct("origin").alias("origin_cells"),
-        F.count_distinct("trip_date").alias("active_days"),
-    ).select("totalled", *dimensions, "trip_count", "origin_cells", "active_days")
+    placed = keyed.withColumn("origin", F.when(both, F.struct("origin_latitude", "origin_longitude")))
+    counted = ["origin", "trip_date"]
+    lists = placed.groupingSets([[*dimensions, c] for c in counted], *dimensions, *counted).agg(
+        F.grouping("origin").alias("is_day"), F.count(F.lit(1)).alias("n")
+    )
+    kept = [list(chosen) for size in range(len(dimensions) + 1) for chosen in combinations(dimensions, size)]
+    totals = lists.groupingSets([[*k, "is_day", *counted] for k in kept], *dimensions, "is_day", *counted).agg(
+        F.concat_ws(",", *[F.when(F.grouping(d) == 1, F.lit(d)) for d in dimensions]).alias("totalled"), F.sum("n").alias("n")
+    )
+    return totals.groupBy("totalled", *dimensions).agg(
+        F.sum(F.when(F.col("is_day") == 0, F.col("n"))).alias("trip_count"),
+        F.count("origin").alias("origin_cells"),
+        F.count("trip_date").alias("active_days"),
+    )
 
 
 def region_datasource_matrix(trips: DataFrame) -> DataFrame:
