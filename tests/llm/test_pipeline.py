@@ -28,3 +28,11 @@ def test_stages_accept_an_empty_table(spark, odd_dir):
 def test_documents_without_language_labels_stay(spark, odd_dir):
     docs = spark.createDataFrame([(1, "plain words", None), (2, "42", None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, odd_dir).collect()] == [1]
+
+
+def test_documents_without_a_clear_language_go(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    texts = docs.where("text IS NOT NULL").count()
+    assert corpus_pipeline.identify_language(spark, docs, small_dir).count() >= 0.95 * texts
+    monkeypatch.setattr(corpus_pipeline, "MIN_LANGUAGE_SCORE", 1.01)
+    assert corpus_pipeline.identify_language(spark, docs, small_dir).count() == 0
