@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from wayline.llm import spelling_variants as sv
+from wayline.llm.work import stored
 
 RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 
@@ -69,3 +70,11 @@ def test_no_words(spark):
     docs = spark.createDataFrame([("one two", 1)], "text string, n int")
     assert sv.spelling_variants(docs).collect() == []
     assert sv.spelling_variants(docs.where(F.lit(False))).collect() == []
+
+
+def test_no_join_sends_the_words_through_the_driver(spark):
+    docs = spark.createDataFrame([("otter ottor " * 4,)], "text string")
+    words = stored(sv.count_words(docs), "few-words")
+    for joined in (sv.near_words(words), sv.spelling_variants(docs)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

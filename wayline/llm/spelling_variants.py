@@ -9,6 +9,9 @@ one join; the edit distance of what meets is then checked.
 Common halves, such as '-ation', would bring thousands of words together. So the
 half that holds the edit is cut in two chunks in its turn, and a pair has to
 agree in the chunk that stays whole there as well.
+
+Every join is a sort-merge join: all sides grow with the number of words, and a
+word's several keys aren't in the size by which Spark would pick a broadcast.
 """
 
 from __future__ import annotations
@@ -83,7 +86,7 @@ def near_words(words: DataFrame) -> DataFrame:
     chunks = words.select(F.explode(_keys(length, 0)).alias("key"), "word", "n")
     grams = words.select(F.explode(F.concat(_keys(length, 0), _keys(length + 1, 1))).alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     once = (F.length("word") > F.length("near")) | (F.col("word") < F.col("near"))
-    met = chunks.join(grams, "key").where(once & (F.levenshtein("word", "near", 1) == 1))
+    met = chunks.join(grams.hint("merge"), "key").where(once & (F.levenshtein("word", "near", 1) == 1))
     pairs = met.select("word", "n", "near", "near_n").distinct()
     ways = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(ways))
@@ -102,7 +105,7 @@ def spelling_variants(docs: DataFrame, text_column: str = "text", min_chars: int
     words = stored(count_words(docs, text_column, min_chars, min_count), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), "near"))
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
-    found = words.join(near, "word", "left")
+    found = words.join(near.hint("merge"), "word", "left")
     more = -F.col("best.n") >= factor * F.col("n")
     found = stored(
         found.select(
@@ -116,7 +119,7 @@ def spelling_variants(docs: DataFrame, text_column: str = "text", min_chars: int
     roots = found.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     for _ in range(math.ceil(math.log2(steps + 1))):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = stored(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
-    return found.join(roots, "word", "left").select(
+        roots = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
