@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import functions as F
 
-from wayline.operators import weekly
+from wayline.operators import curation, weekly
 from wayline.plans import etl, reports
 from wayline.schema import BoundingBox
 from wayline.sources.store import read_fact_table
+from wayline.sources.tables import read_landed_files, read_region_areas, read_trip_lines
 
 
 import pytest
@@ -72,3 +74,13 @@ def test_sample_shrinks_before_the_dedup_shuffle(spark, small_dir):
 def test_region_filter_reaches_the_line_scan(spark, small_dir):
     text = plan(reports.filter_region(spark, small_dir, "Brastov"))
     assert "PushedFilters: [IsNotNull(region), EqualTo(region,Brastov)]" in text
+
+
+def parsing_conditions(df) -> list[str]:
+    """The filters and joins that parse texts for their condition."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return [line for line in lines if re.match(r"\W*(Filter|Join) .*regexp_replace\((origin|destination|datetime)", line)]
+
+
+def test_handover_conditions_parse_no_text(spark, small_dir):
+    assert parsing_conditions(reports.provider_handover_report(spark, small_dir)) == []

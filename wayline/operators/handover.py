@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.grid import cell
-from wayline.operators.cleaning import distinct_lines, parse_lines
+from wayline.operators.cleaning import distinct_lines, parse_lines_once
 
 ENDS = ["origin_lon", "origin_lat", "destination_lon", "destination_lat"]
 MINUTE = 60_000_000  # microseconds
@@ -19,8 +19,8 @@ def provider_reports(lines: DataFrame, landed_files: DataFrame, handover_lines:
     lines of files that never landed are left out.
     """
     latest = landed_files.groupBy("file_name").agg(F.max_by("datasource", "landed_at").alias("provider"))
-    landed = parse_lines(distinct_lines(lines)).join(latest, "file_name")
-    passed_on = parse_lines(distinct_lines(handover_lines), keep=("provider",))
+    landed = parse_lines_once(distinct_lines(lines)).join(latest, "file_name")
+    passed_on = parse_lines_once(distinct_lines(handover_lines), keep=("provider",))
     columns = ["file_name", "line_no", "provider", "datetime", *[cell(F.col(c)).alias(c) for c in ENDS]]
     return landed.select(*columns).unionByName(passed_on.select(*columns)).dropna()
 
