@@ -84,3 +84,7 @@ def parsing_conditions(df) -> list[str]:
 
 def test_handover_conditions_parse_no_text(spark, small_dir):
     assert parsing_conditions(reports.provider_handover_report(spark, small_dir)) == []
+
+
+def test_ride_pool_conditions_parse_no_text(spark, small_dir):
+    assert parsing_conditions(reports.shared_ride_pools(spark, small_dir)) == []

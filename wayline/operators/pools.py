@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.aggregates import datasource_list
-from wayline.operators.cleaning import distinct_trips, parse_lines
+from wayline.operators.cleaning import distinct_trips, parse_lines_once
 from wayline.operators.features import with_cells
 
 _ROUTE = ["region", "origin_latitude", "origin_longitude", "destination_latitude", "destination_longitude"]
@@ -43,7 +43,7 @@ def shared_ride_pools(lines: DataFrame, minutes: float = 15) -> DataFrame:
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     starts = (
-        with_cells(parse_lines(distinct_trips(lines)))
+        with_cells(parse_lines_once(distinct_trips(lines)))
         .dropna(subset=[*_ROUTE, "datetime"])
         .groupBy(*_ROUTE, F.timestamp_diff("MICROSECOND", epoch, F.col("datetime")).alias("start"), "datasource")
         .agg(F.count(F.lit(1)).alias("n"))
