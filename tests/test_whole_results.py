@@ -102,6 +102,20 @@ def test_a_resent_line_counts_once_when_its_trip_starts_after_landing(spark, tmp
     assert [r.trip_count for r in jobs.read_hourly_region_counts(spark, f"{tmp_path}/t").collect()] == [1]
 
 
+def test_a_merge_rewrites_only_days_that_lose_a_row(spark, tmp_path):
+    path = str(tmp_path / "trips")
+    line = lambda number, day, provider: ("Velmora", "POINT (1 2)", "POINT (3 4)", f"2024-03-0{day} 08:00:00", provider, "landing/a/1.csv", number)
+    load = lambda *rows: clean_trip_lines(spark.createDataFrame(list(rows), TRIP_LINE_SCHEMA))
+    files = lambda day: {str(f) for f in tmp_path.rglob("*.parquet") if f"trip_date=2024-03-0{day}" in str(f)}
+    merge_into_days(spark, path, load(line(1, 4, "acme"), line(2, 5, "acme"), line(3, 5, "acme")))
+    kept, replaced = files(4), files(5)
+    merge_into_days(spark, path, load(line(2, 5, "scootly"), line(4, 4, "acme"), line(5, 5, "acme")))
+    assert kept < files(4)
+    assert not replaced & files(5)
+    rows = read_fact_table(spark, path).collect()
+    assert sorted((r.line_no, r.datasource) for r in rows) == [(1, "acme"), (2, "scootly"), (3, "acme"), (4, "acme"), (5, "acme")]
+
+
 def test_lines_without_a_time_are_added_without_rewriting_the_others(spark, tmp_path):
     path = str(tmp_path / "trips")
     line = lambda number, provider: ("Velmora", "POINT (1 2)", "POINT (3 4)", None, provider, "landing/a/1.csv", number)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayline.operators import aggregates, approx, ranking, weekly
-from wayline.operators.cleaning import clean_trip_lines
+from wayline.operators.cleaning import LINE_KEY, clean_trip_lines
 from wayline.operators.cleaning import quarantine_bad_lines as rejected_lines
 from wayline.operators.filters import bbox_origin
 from wayline.operators.landing import file_landings
 from wayline.plans.reports import NORTHERN_BOX
 from wayline.plans.saved_sql import print_rows
-from wayline.schema import TRIP_COLUMNS, TRIP_SCHEMA, BoundingBox
+from wayline.schema import TRIP_SCHEMA, BoundingBox
 from wayline.session import job_dir, remove_job_dir
 from wayline.sources.landing_csv import read_landed_csv
 from wayline.sources.map_table import read_near_box, write_map_table
@@ -195,16 +195,18 @@ def refresh_touched_days(
     return read_fact_table(spark, path)
 
 
-def _landing_batches(spark: SparkSession, data_dir: str, stage_path: str, period: str) -> tuple[DataFrame, list]:
+def _landings(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
+    return read_landed_files(spark, data_dir).select(
+        "file_name", "landed_at", F.to_date(F.date_trunc(period, "landed_at")).alias("batch")
+    )
+
+
+def _landing_batches(spark: SparkSession, trips: DataFrame, landings: DataFrame, stage_path: str) -> tuple[DataFrame, list]:
     """Every landing with its file's clean lines, staged by the landing's period.
 
     The rows are written once to ``stage_path``, partitioned by batch, so
     replaying the landings batch by batch reads only that batch's partition.
     """
-    landings = read_landed_files(spark, data_dir).select(
-        "file_name", "landed_at", F.to_date(F.date_trunc(period, "landed_at")).alias("batch")
-    )
-    trips = clean_trip_lines(read_trip_lines(spark, data_dir))
     trips.join(landings, "file_name", "inner").write.partitionBy("batch").parquet(stage_path)
     schema = T.StructType(APPENDED_SCHEMA.fields + [T.StructField("batch", T.DateType(), True)])
     staged = spark.read.schema(schema).parquet(stage_path)
@@ -224,7 +226,8 @@ def append_trip_batch(
     """
     path = table_path or job_dir(spark, "appended_trips")
     stage_path = job_dir(spark, "landing_batches")
-    staged, batches = _landing_batches(spark, data_dir, stage_path, period)
+    trips = clean_trip_lines(read_trip_lines(spark, data_dir))
+    staged, batches = _landing_batches(spark, trips, _landings(spark, data_dir, period), stage_path)
     columns = APPENDED_SCHEMA.fieldNames()
     for number, batch in enumerate(batches):
         rows = staged.where(F.col("batch") == F.lit(batch)).select(*columns)
@@ -240,16 +243,19 @@ def upsert_resent_files(
 
     A file that lands again replaces its earlier rows instead of doubling
     them; ``last_landed_at`` is the latest landing applied to the row. Each
-    merge rewrites only the trip days the batch touches.
+    merge rewrites only the trip days on which the batch replaces a row.
     """
     path = table_path or job_dir(spark, "upserted_trips")
     stage_path = job_dir(spark, "landing_batches")
-    staged, batches = _landing_batches(spark, data_dir, stage_path, period)
-    columns = UPSERTED_SCHEMA.fieldNames()
+    # Dealt by line key, lines need no further shuffle to be cleaned and to stay one row per key.
+    trips = clean_trip_lines(read_trip_lines(spark, data_dir).repartition(*LINE_KEY)).dropDuplicates(LINE_KEY)
+    # Adding zero turns -0.0 into 0.0.
+    trips = trips.withColumns({c: F.col(c) + F.lit(0.0) for c in ("origin_lon", "origin_lat", "destination_lon", "destination_lat")})
+    # A file landing twice in one batch: its later landing wins.
+    latest = _landings(spark, data_dir, period).groupBy("file_name", "batch").agg(F.max("landed_at").alias("landed_at"))
+    staged, batches = _landing_batches(spark, trips, latest, stage_path)
     for batch in batches:
-        in_batch = staged.where(F.col("batch") == F.lit(batch))
-        # A file landing twice in one batch: its later landing wins.
-        latest = in_batch.groupBy(*TRIP_COLUMNS).agg(F.max("landed_at").alias("last_landed_at"))
-        merge_into_days(spark, path, latest.select(*columns), UPSERTED_SCHEMA)
+        rows = staged.where(F.col("batch") == F.lit(batch)).withColumnRenamed("landed_at", "last_landed_at")
+        merge_into_days(spark, path, rows, UPSERTED_SCHEMA, distinct=True)
     remove_job_dir(spark, stage_path)
     return read_fact_table(spark, path, UPSERTED_SCHEMA)

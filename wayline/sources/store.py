@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayline.schema import GROUPED_TRIP_SCHEMA, TRIP_SCHEMA
-from wayline.session import shared_dir
+from wayline.session import job_dir, remove_job_dir, shared_dir
 
 SUMMARY_CLUSTER_KEYS = ["region", "time_of_day", "datasources"]
 FACT_SORT_KEYS = ["trip_date", "region", "datasource"]
@@ -87,13 +87,11 @@ def _day_filter(days: list[_dt.date], has_null: bool):
 
 def overwrite_days(rows: DataFrame, path: str) -> None:
     """Replace exactly the trip_date partitions present in ``rows``; leave all others."""
-    (
-        _fact_layout(rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trip_date")
-        .parquet(path)
-    )
+    _replace_days(_fact_layout(rows), path)
+
+
+def _replace_days(laid_out: DataFrame, path: str) -> None:
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trip_date").parquet(path)
 
 
 def merge_into_days(
@@ -102,41 +100,59 @@ def merge_into_days(
     new_rows: DataFrame,
     schema: T.StructType = TRIP_SCHEMA,
     key: tuple[str, ...] = ("file_name", "line_no"),
+    distinct: bool = False,
 ) -> None:
     """Merge ``new_rows`` into the day-partitioned table at ``path`` by ``key``.
 
-    A stored row whose key appears in ``new_rows`` is replaced, new keys are
-    inserted, and only the days the new rows touch are rewritten. Stored rows
-    of a key keep their day (a key's content never moves between days), so
-    reading just the touched days finds every row to replace. Rows without a
-    day share one partition that only grows: new ones are added to it, and it
-    is rewritten only where one of its rows is replaced. Replaying the same rows
-    again leaves the table unchanged.
+    A stored row whose key appears in ``new_rows`` is replaced and new keys are
+    inserted. Stored rows of a key keep their day (a key's content never moves
+    between days), so reading just the days of the new rows finds every row to
+    replace. Only days that lose a row are rewritten, and their other rows stay
+    in the tasks that read them; every other day just gains files. Replaying the
+    same rows again leaves the table unchanged.
+
+    ``new_rows`` is read several times. With ``distinct`` it must hold each key
+    once and be cheap to read, such as a stored table; otherwise its distinct
+    rows are stored for the time of the merge.
     """
     _refuse_stream_table(spark, path)
     columns = schema.fieldNames()
-    incoming = new_rows.select(*columns).dropDuplicates(list(key))
+    incoming = new_rows.select(*columns)
+    if not distinct:
+        incoming = incoming.dropDuplicates(list(key))
     if not _table_exists(spark, path):
         write_fact_table(incoming, path, mode="overwrite")
         return
+    work = job_dir(spark, "merge")
+    if not distinct:
+        incoming.write.parquet(f"{work}/rows")
+        incoming = spark.read.schema(schema).parquet(f"{work}/rows")
     days, has_null = touched_days(incoming)
-    if not days and not has_null:
-        return
-    table = read_fact_table(spark, path, schema)
-    if has_null:
-        undated = incoming.where("trip_date IS NULL")
-        if table.where("trip_date IS NULL").join(undated.select(*key), list(key), "left_semi").isEmpty():
-            write_fact_table(undated, path, mode="append")
-            incoming, has_null = incoming.where("trip_date IS NOT NULL"), False
-            if not days:
-                return
-            table = read_fact_table(spark, path, schema)
-    stored = table.where(_day_filter(days, has_null))
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
-    # Cut lineage to the stored files before they are overwritten.
-    shared_dir(spark)
-    merged = kept.unionByName(incoming).checkpoint(eager=True)
-    overwrite_days(merged, path)
+    if days or has_null:
+        stored = read_fact_table(spark, path, schema).where(_day_filter(days, has_null))
+        _merge_stored(incoming, stored, path, list(key), f"{work}/known")
+    remove_job_dir(spark, work)
+
+
+def _merge_stored(incoming: DataFrame, stored: DataFrame, path: str, key: list[str], known_path: str) -> None:
+    # Few files land again. Their names, a small table, tell which stored rows can be replaced at all,
+    # so all others meet no shuffle.
+    name = key[0]
+    names = incoming.select(name).distinct()
+    stored.select(name).distinct().join(names, name, "left_semi").coalesce(1).write.parquet(known_path)
+    known = incoming.sparkSession.read.schema(names.schema).parquet(known_path)
+    again = stored.join(known, name, "left_semi")
+    new_keys = incoming.join(known, name, "left_semi").select(*key).hint("merge")
+    days, has_null = touched_days(again.join(new_keys, key, "left_semi"))
+    losing = F.coalesce(_day_filter(days, has_null), F.lit(False))
+    added = incoming.where(~losing)
+    if not added.isEmpty():
+        write_fact_table(added, path, mode="append")
+    if days or has_null:
+        others = stored.join(known, name, "left_anti").unionByName(again.join(new_keys, key, "left_anti"))
+        # The new files replace the old ones only once all are written, so the table can be read meanwhile.
+        merged = others.where(losing).unionByName(incoming.where(losing).hint("rebalance", "trip_date"))
+        _replace_days(merged.sortWithinPartitions(*FACT_SORT_KEYS), path)
 
 
 def remove_from_days(spark: SparkSession, path: str, gone: DataFrame, key: list[str]) -> None:
