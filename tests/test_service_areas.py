@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from wayline.operators.service_areas import convex_outline, provider_service_areas
+from wayline.operators.service_areas import _without_inner, convex_outline, provider_service_areas
 from wayline.plans import reports
 from wayline.schema import REGION_AREA_SCHEMA
 
@@ -68,3 +68,11 @@ def test_no_trips_give_no_areas(spark):
 def test_own_trips_add_up_to_the_curated_ones_in_their_areas(spark, odd_dir):
     for r in reports.provider_service_areas(spark, odd_dir).collect():
         assert 0 < r.own_trips <= r.all_trips and r.area >= 0 and r.share == r.own_trips / r.all_trips
+
+
+def test_few_points_but_all_corners_are_searched_one_by_one():
+    spread = np.random.default_rng(5).normal(size=(5000, 2)).round(3)
+    for points in (spread, spread * [1, 0], spread * 0 + 7):
+        kept = _without_inner(points)
+        assert convex_outline(kept).tolist() == convex_outline(points).tolist()
+    assert len(_without_inner(spread)) < 500

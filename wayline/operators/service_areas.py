@@ -7,6 +7,7 @@ only corner points are shuffled, however many trips a provider has.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,9 @@ PAIR = ["region", "datasource"]
 FLAT = 1e-13  # degrees by which a corner must stand out
 EDGE = 1e-12  # degrees outside an edge that still count as on it
 SHAPE = "region string, datasource string, lons array<double>, lats array<double>"
+COUNTS = "region string, datasource string, own_trips long, all_trips long"
+BATCHES = 20  # Arrow batches that a task searches for corners at once
+PARTS = 64  # parts into which a region's origins are dealt to be counted
 
 
 def _outermost(points: np.ndarray) -> list:
@@ -50,12 +54,31 @@ def convex_outline(points: np.ndarray) -> np.ndarray:
     return np.array(_outermost(points)[:-1] + _outermost(points[::-1])[:-1])
 
 
+def _without_inner(points: np.ndarray) -> np.ndarray:
+    """The points that can be corners: those not well inside the shape of the outermost in eight directions."""
+    if len(points) < 30:
+        return points
+    x, y = (points - points[0]).T
+    around = [np.argmax(reach) for reach in (x, x + y, y, y - x, -x, -x - y, -y, x - y)]
+    return points[~_inside(points, points[list(dict.fromkeys(around))], -1e-9)]
+
+
+def _inside(points: np.ndarray, outline: np.ndarray, edge: float) -> np.ndarray:
+    """Whether each point lies left of every edge of an anticlockwise ``outline``, or at most ``edge`` degrees to its right."""
+    inside = np.ones(len(points), bool)
+    for (x, y), (to_x, to_y) in zip(outline, np.roll(outline, -1, axis=0), strict=True):
+        length = max(np.hypot(to_x - x, to_y - y), 1e-300)
+        east, north = (to_x - x) / length, (to_y - y) / length
+        inside &= east * (points[:, 1] - y) - north * (points[:, 0] - x) >= -edge
+    return inside
+
+
 def _task_outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One outline per region and datasource of a task's rows; only corners are held between batches."""
+    """One outline per region and datasource of a task's rows; only corners and some batches are held."""
     outlines: dict = {}
-    for batch in batches:
-        for pair, rows in batch.groupby(PAIR):
-            points = rows[["origin_lon", "origin_lat"]].to_numpy()
+    while held := list(islice(batches, BATCHES)):
+        for pair, rows in pd.concat(held).groupby(PAIR):
+            points = _without_inner(rows[["origin_lon", "origin_lat"]].to_numpy())
             outlines[pair] = convex_outline(np.concatenate([outlines[pair], points]) if pair in outlines else points)
     yield pd.DataFrame([(*pair, o[:, 0], o[:, 1]) for pair, o in outlines.items()], columns=[*PAIR, "lons", "lats"])
 
@@ -89,15 +112,17 @@ def _area(outline):
     return F.when(F.size(outline) < 3, F.lit(0.0)).otherwise(F.aggregate(turned, F.lit(0.0), lambda total, x: total + x) / 2)
 
 
-def _edges(outline):
-    """For every edge its first corner and its direction, as a vector of length 1 (0 where the shape is a point)."""
-
-    def edge(a, b):
-        east, north = b["lon"] - a["lon"], b["lat"] - a["lat"]
-        length = F.greatest(F.hypot(east, north), F.lit(1e-300))
-        return F.struct(a["lon"].alias("lon"), a["lat"].alias("lat"), (east / length).alias("east"), (north / length).alias("north"))
-
-    return F.zip_with(outline, _next_corners(outline), edge)
+def _trips_inside(origins: pd.DataFrame, shapes: pd.DataFrame) -> pd.DataFrame:
+    """For every shape of a region its own trips and all trips inside, among one part of the region's origins."""
+    points, n = origins[["origin_lon", "origin_lat"]].to_numpy(), origins["n"].to_numpy()
+    found = []
+    for shape in shapes.itertuples():
+        own = (origins["datasource"] == shape.datasource).to_numpy(bool)
+        outline = np.column_stack([shape.lons, shape.lats])
+        near = ((points >= outline.min(axis=0) - EDGE) & (points <= outline.max(axis=0) + EDGE)).all(axis=1)
+        near[near] = _inside(points[near], outline, EDGE)
+        found.append((shape.region, shape.datasource, n[own].sum(), n[own | near].sum()))
+    return pd.DataFrame(found, columns=[*PAIR, "own_trips", "all_trips"])
 
 
 def provider_service_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
@@ -105,8 +130,8 @@ def provider_service_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
 
     Only trips whose origin lies in a valid area of their region count.
     ``all_trips`` holds those of every provider, and of none, on the edge
-    included. Trips meet their region's shapes as one array, so a busy region
-    can be spread over any number of tasks.
+    included. A region's origins are dealt into parts that each meet all its
+    shapes, so a busy region is spread over many tasks.
     """
     shared_dir(trips.sparkSession)
     # Origins and outlines are read twice each, so both are stored.
@@ -117,24 +142,14 @@ def provider_service_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
         .checkpoint()
     )
     outlines = service_outlines(origins).checkpoint()
-    bounds = [
-        extreme(f"outline.{axis}").alias(f"{name}_{axis}")
-        for name, extreme in (("min", F.array_min), ("max", F.array_max)) for axis in ("lat", "lon")
-    ]
-    shape = F.struct("datasource", _edges(F.col("outline")).alias("edges"), *bounds)
-    shapes = outlines.groupBy("region").agg(F.collect_list(shape).alias("shapes"))
-    lon, lat = F.col("origin_lon"), F.col("origin_lat")
-
-    def holds(s):
-        near = lon.between(s["min_lon"] - EDGE, s["max_lon"] + EDGE) & lat.between(s["min_lat"] - EDGE, s["max_lat"] + EDGE)
-        left_of_all = F.forall(s["edges"], lambda e: e["east"] * (lat - e["lat"]) - e["north"] * (lon - e["lon"]) >= -EDGE)
-        return F.coalesce(s["datasource"] == F.col("datasource"), F.lit(False)) | (near & left_of_all)
-
-    met = origins.join(shapes, "region").select(
-        "region", "n", F.col("datasource").alias("own"), F.explode(F.transform(F.filter("shapes", holds), lambda s: s["datasource"])).alias("datasource")
+    part = F.pmod(F.xxhash64("origin_lon", "origin_lat"), F.lit(PARTS)).cast("int")
+    shapes = outlines.select(
+        *PAIR, F.col("outline.lon").alias("lons"), F.col("outline.lat").alias("lats"),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"),
     )
-    counts = met.groupBy(*PAIR).agg(
-        F.sum(F.when(F.col("own") == F.col("datasource"), F.col("n"))).alias("own_trips"), F.sum("n").alias("all_trips")
+    inside = origins.withColumn("part", part).groupBy("region", "part").cogroup(shapes.groupBy("region", "part"))
+    counts = inside.applyInPandas(_trips_inside, COUNTS).groupBy(*PAIR).agg(
+        F.sum("own_trips").alias("own_trips"), F.sum("all_trips").alias("all_trips")
     )
     return outlines.join(counts, PAIR).select(
         *PAIR, "outline", _area(F.col("outline")).alias("area"), "own_trips", "all_trips", (F.col("own_trips") / F.col("all_trips")).alias("share")
