@@ -121,6 +121,12 @@ def test_csv_reader(spark, scratch):
         read_landed_csv(spark, root).collect()
 
 
+def test_csv_files_are_read_once_to_number_their_lines(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("region,origin_coord,destination_coord,datetime,datasource\nVelmora,,,,acme\n")
+    plan = read_landed_csv(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1
+
+
 def test_merge_sink_replaces_keys_and_replays_idempotently(spark, scratch):
     path = f"{scratch}/keyed"
     sink = MergeByKeySink(path, ["k"], merge_every=2)
